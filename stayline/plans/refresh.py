@@ -269,7 +269,8 @@ class Refresh:
 
     def current(self, layer: str, name: str) -> DataFrame:
         """A written table as of this run (audit tables: this run's version)."""
-        path = sinks.table_path(self.root, layer, name)
+        paths = {(lay, nm): pth for lay, nm, pth in self.written}
+        path = paths.get((layer, name), sinks.table_path(self.root, layer, name))
         df = self.spark.read.parquet(path)
         if layer == "audit" and name == "ingest_ledger":
             return df.where(F.col(VERSION) == self.run_id).drop(VERSION)
