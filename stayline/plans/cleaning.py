@@ -206,4 +206,5 @@ def clean_leads(landed: DataFrame, communities: DataFrame) -> Cleaned:
         *columns, F.lit(cfg.REASON_LEAD_COLLISION).alias(REJECT_REASON))
     single = typed.where(~F.col("__reused")).select(*columns)
     clean, rejects = _community_split(single, communities)
-    return Cleaned(clean, collided.unionByName(rejects), landed, single)
+    # Leads are not deduplicated: reused ids are rejected, so every landed row survives the key step.
+    return Cleaned(clean, collided.unionByName(rejects), landed, landed)
