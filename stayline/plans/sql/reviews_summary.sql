@@ -41,7 +41,7 @@ grouped AS (
 )
 SELECT community_id,
        CAST(n AS BIGINT) AS review_count,
-       CASE WHEN k > 0 THEN sign(s) * ((200 * abs(s) + k) // (2 * k)) / 100.0 END AS avg_rating,
-       ((2000 * a + n) // (2 * n)) / 10.0 AS response_rate_pct
+       CAST(CASE WHEN k > 0 THEN sign(s) * ((200 * abs(s) + k) // (2 * k)) / 100.0 END AS DOUBLE) AS avg_rating,
+       CAST(((2000 * a + n) // (2 * n)) / 10.0 AS DOUBLE) AS response_rate_pct
 FROM grouped
 ORDER BY community_id
