@@ -22,8 +22,9 @@ from stayline.llm.hashing import BASE, BYTE_VALUES, INVERSE, mix, powers, substr
 from stayline.llm.suffix_array import shares_prefix, suffix_array
 
 ANCHOR = 32
-PIECE = 4 << 20             # window starts handled in one step
+PIECE = 1 << 20             # window starts handled in one step
 PART_BYTES = 8 << 20        # text per part; a part is handled by one task at a time
+SHARDS_PER_PART = 8         # keeps a shard's suffix array near the processor's cache
 FREQUENT = 50_000           # anchors found more often are sharded by whole windows
 SPANS = pa.schema([("doc", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
@@ -187,7 +188,7 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
         anchor, n = wanted.column("anchor").to_numpy(), wanted.column("n").to_numpy()
         found = list(part_stretches(*rows(table), width, anchor, anchor[n > frequent])) if len(table) and len(anchor) else []
         columns = list(zip(*found)) or [[]] * 5
-        columns[0] = np.array(columns[0], np.int64) % n_parts
+        columns[0] = np.array(columns[0], np.int64) % (n_parts * SHARDS_PER_PART)
         return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, stretch)], schema=stretch)
 
     chosen = parts.groupBy("part").cogroup(repeated.groupBy("part")).applyInArrow(

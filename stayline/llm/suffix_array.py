@@ -27,9 +27,9 @@ def _spread(found: np.ndarray, first: np.ndarray, lists: list[list[np.ndarray]])
     """Append positions to the list of their first character, keeping their order."""
     order = np.argsort(first, kind="stable")
     found, first = found[order], first[order]
-    cuts = np.flatnonzero(first[1:] != first[:-1]) + 1
-    for start, part in zip([0, *cuts.tolist()], np.split(found, cuts)):
-        lists[first[start]].append(part)
+    cuts = [0, *(np.flatnonzero(first[1:] != first[:-1]) + 1).tolist(), len(found)]
+    for a, b in zip(cuts, cuts[1:]):
+        lists[first[a]].append(found[a:b])
 
 
 def _induce(text: np.ndarray, wanted: np.ndarray, characters: range, lists: list[list[np.ndarray]],
