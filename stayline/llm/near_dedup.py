@@ -160,7 +160,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         found = linked_groups(ids, [shingles(t.as_py(), width) for t in table.column("text")], percent)
         return pa.table([[a for a, _ in found], [b for _, b in found]], schema=links_schema)
 
-    texts = docs.select(F.col(id_col), F.col(text_col).alias("text")).join(placed, id_col).select(
+    # Neighbourhoods grow with the collection, so they are never broadcast to the texts.
+    texts = docs.select(F.col(id_col), F.col(text_col).alias("text")).join(placed.hint("merge"), id_col).select(
         F.col(id_col).alias("id"), "text", "component", "i", "j")
     links = texts.groupBy("component", "i", "j").applyInArrow(confirm, "a long, b long")
     groups = components(links)
