@@ -107,7 +107,8 @@ def part_stretches(docs: list[int], texts: list[bytes], width: int, repeated: np
         for k, d, s, a, b, c in zip(key.tolist(), doc[owner].tolist(), start.tolist(), begin.tolist(), end.tolist(),
                                     content.tolist()):
             known = seen.setdefault((c, b - a), (d, s)) != (d, s)
-            yield k, d, s, s + b - a, None if known else raw[a:b]
+            # Known repeats only pass through, so they are spread by document.
+            yield (d, d, s, s + b - a, None) if known else (k, d, s, s + b - a, raw[a:b])
 
 
 def repeated_windows(doc: np.ndarray, start: np.ndarray, texts: list[bytes], width: int) -> tuple[np.ndarray, ...]:
