@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from stayline.llm.batches import map_texts
 from stayline.llm.storage import stored
 
-# The most frequent function words of each language.
+# The most frequent function words of each language; texts with none of them are held against the first.
 COMMON_WORDS = {
-    "de": "der die das und ist in den von zu mit sich des auf für nicht ein eine als auch dem".split(),
     "en": "the of and a to in is that it was for on are with as be at this from by".split(),
+    "de": "der die das und ist in den von zu mit sich des auf für nicht ein eine als auch dem".split(),
     "es": "de la que el en y los del se las por un para con no una su al es lo".split(),
     "fr": "de la le et les des en un du une que est pour qui dans sur par au il pas".split(),
 }
@@ -95,7 +95,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ).withColumn("base_failed", F.expr(
         f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PCT} * n_words")), "quality-counts")
     n_common = max(map(len, COMMON_WORDS.values())) + 1
-    references = counts.where("NOT base_failed").groupBy("language").agg(
+    references = counts.where("NOT base_failed AND element_at(common, -1) < n_words").groupBy("language").agg(
         F.array(*[F.sum(F.get("characters", F.lit(i))) for i in range(CLASSES)]).alias("ref_characters"),
         F.array(*[F.sum(F.get("common", F.lit(i))) for i in range(n_common)]).alias("ref_common"))
     judged = counts.join(F.broadcast(references), "language", "left").select(  # one row per language

@@ -13,10 +13,10 @@ from stayline.llm.batches import map_texts
 from stayline.llm.storage import stored
 
 # A sentence ends at its closing marks or at the end of a line; white space after it belongs to it.
-SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+(?=\s|$)\s*|\n\s*|[.!?]+|$)")
+SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+\s*|$)")
 LONG_SENTENCE = re.compile(r"(?:\s*\S+){1,16}\s*")  # longer ones are cut every 16 words
-RUN_SENTENCES = 2
-RUN_WORDS = 20
+RUN_SENTENCES = 3
+RUN_WORDS = 8  # runs with fewer words recur by chance
 
 
 def sentences(text: str) -> list[str]:
@@ -31,40 +31,31 @@ def sentences(text: str) -> list[str]:
     return found
 
 
-def sentence_runs(parts: list[str], least_sentences: int, least_words: int) -> list[tuple[int, int, int]]:
-    """(hash, first, end) of the run that starts at each sentence.
+def sentence_runs(parts: list[str], length: int, least_words: int) -> list[tuple[int, int]]:
+    """(hash, first sentence) of every run of ``length`` consecutive sentences with enough words.
 
-    A run is the shortest with enough sentences and enough words, so equal
-    passages give equal runs; white space between words doesn't count.
+    White space between words doesn't count.
     """
     words = [part.split() for part in parts]
-    keys = [" ".join(w).encode() for w in words]
-    runs, end, held = [], 0, 0
-    for first in range(len(parts)):
-        while end < len(parts) and (end - first < least_sentences or held < least_words):
-            held += len(words[end])
-            end += 1
-        if end - first < least_sentences or held < least_words:
-            break
-        runs.append((xxhash.xxh3_64_intdigest(b"\n".join(keys[first:end])) - (1 << 63), first, end))
-        held -= len(words[first])
-    return runs
+    keys, counts = [" ".join(w).encode() for w in words], list(map(len, words))
+    return [(xxhash.xxh3_64_intdigest(b"\n".join(keys[i:i + length])) - (1 << 63), i)
+            for i in range(len(parts) - length + 1) if sum(counts[i:i + length]) >= least_words]
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             least_sentences: int = RUN_SENTENCES, least_words: int = RUN_WORDS) -> DataFrame:
+                             run_sentences: int = RUN_SENTENCES, least_words: int = RUN_WORDS) -> DataFrame:
     """Every document without the sentences that a repeated run covers, its first occurrence excepted.
 
-    Runs of at least two consecutive sentences and 20 words are compared over
-    all documents; the first is that of the smallest id, and within a
-    document the leftmost.  Returns id_col, n_sentences, n_removed (of them),
+    Every run of three consecutive sentences with eight words or more is
+    compared over all documents; the first is that of the smallest id, and
+    within a document the leftmost.  Returns id_col, n_sentences, n_removed (of them),
     n_removed_words, kept_text and kept_sha256.  Null counts as empty; texts
     too short for a run stay whole, as do rows without an id.
     """
     def runs(columns):
         for doc, text in zip(*columns):
-            found = sentence_runs(sentences(text or ""), least_sentences, least_words)
-            yield doc, list({h for h, _, _ in found})
+            found = sentence_runs(sentences(text or ""), run_sentences, least_words)
+            yield doc, list({run for run, _ in found})
 
     spans = stored(map_texts(docs.where(F.col(id_col).isNotNull()), [F.col(id_col), F.col(text_col)],
                              "doc long, runs array<long>", runs), "sentence-runs")
@@ -78,9 +69,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         for doc, repeated, text in zip(*columns):
             parts = sentences(text or "")
             known, drop = set(repeated or ()), [False] * len(parts)
-            for run, start, end in sentence_runs(parts, least_sentences, least_words) if doc is not None else ():
+            for run, start in sentence_runs(parts, run_sentences, least_words) if doc is not None else ():
                 if run in known:
-                    drop[start:end] = [True] * (end - start)
+                    drop[start:start + run_sentences] = [True] * run_sentences
                 known.add(run)
             kept = "".join(p for p, gone in zip(parts, drop) if not gone)
             words = sum(len(p.split()) for p, gone in zip(parts, drop) if gone)

@@ -28,7 +28,9 @@ def url_path(url: Column) -> Column:
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """Rules given as (verdict, host, path) as the table ``filter_urls`` takes."""
-    return spark.createDataFrame(list(rules), "verdict string, host string, path string")
+    rows = [F.struct(*[F.lit(v).alias(n) for v, n in zip(rule, ("verdict", "host", "path"))]) for rule in rules]
+    schema = "array<struct<verdict: string, host: string, path: string>>"
+    return spark.range(1).select(F.inline(F.array(*rows).cast(schema)))
 
 
 def _block_and_bits(key: Column, blocks: int) -> tuple[Column, Column]:
