@@ -9,6 +9,8 @@ session's shared checkpoint folder and return their summary.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from stayline import config as cfg
 from stayline.plans import access, metrics
 from stayline.plans.model import Warehouse
 from stayline.sources import manifest
-from stayline.sources.tables import Inputs
+from stayline.sources.tables import Inputs, current_rows
 
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
@@ -189,6 +191,18 @@ def acuity_increase_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.acuity_increase_alerts(warehouse(spark, folder))
 
 
+def census_by_care_level_month(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.census_by_care_level_month(warehouse(spark, folder))
+
+
+def lead_funnel_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.lead_funnel_conversion(warehouse(spark, folder))
+
+
+def lease_revenue_vs_list_rent(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.lease_revenue_vs_list_rent(warehouse(spark, folder))
+
+
 # -- access scope and scoped reports (unrestricted, undated form) -------------
 
 def resolve_access_scope(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,6 +219,14 @@ def occupancy_scoped(spark: SparkSession, folder: str) -> DataFrame:
     return access.occupancy_scoped(warehouse(spark, folder))
 
 
+def occupancy_scoped_bounded(spark: SparkSession, folder: str) -> DataFrame:
+    """One region's occupancy from 1 March to 15 April 2025, a range that cuts a month."""
+    wh = warehouse(spark, folder)
+    region = wh.communities.where("region = 'Pacific Northwest'").select("community_id").collect()
+    return access.occupancy_scoped(wh, [r.community_id for r in region],
+                                   dt.date(2025, 3, 1), dt.date(2025, 4, 15))
+
+
 def moveout_reasons_scoped(spark: SparkSession, folder: str) -> DataFrame:
     return access.moveout_reasons_scoped(warehouse(spark, folder))
 
@@ -300,7 +322,7 @@ def quarantine_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_latest_by_key(spark: SparkSession, folder: str) -> DataFrame:
     from stayline.operators.dedupe import dedupe_latest_by_key as dedupe
 
-    return dedupe(warehouse(spark, folder).landed("shifts"), ["shift_id"])
+    return dedupe(current_rows(Inputs(spark, folder).shifts, "shifts"), ["shift_id"])
 
 
 def validation_verdict(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,8 +104,7 @@ def _within(c: Column, start: dt.date | None, end: dt.date | None) -> Column:
 
 def _window_census(wh: Warehouse) -> DataFrame:
     """Census rows whose day is a calendar day of the reporting window."""
-    start, end = wh.window
-    return wh.fact_resident_day.where(F.col("date").between(F.lit(start), F.lit(end)))
+    return wh.window_days
 
 
 def _month_days(wh: Warehouse) -> DataFrame:

@@ -11,7 +11,7 @@ from stayline import config as cfg
 from stayline.functions.text import ident
 from stayline.plans.model import Warehouse
 from stayline.sources import manifest
-from stayline.sources.tables import landed_rows
+from stayline.sources.tables import all_columns, landed_rows
 
 
 def anomaly_summary(wh: Warehouse) -> DataFrame:
@@ -139,7 +139,8 @@ def quarantine_fields(wh: Warehouse) -> DataFrame:
 
 
 def _distinct_raw(wh: Warehouse, columns_by_table: dict) -> DataFrame:
-    parts = [wh.landed(t).select(F.col(c).alias("raw")) for t, cols in columns_by_table.items()
+    """Every value as exported, of all deliveries, null tokens and blanks included."""
+    parts = [wh.inputs.table(t).select(F.col(c).alias("raw")) for t, cols in columns_by_table.items()
              for c in cols]
     return reduce(DataFrame.unionByName, parts).where(F.col("raw").isNotNull()).distinct()
 
@@ -173,7 +174,7 @@ def resolve_keyed_rate(wh: Warehouse) -> DataFrame:
     """Every distinct (rate card, role) pair of the shifts and the rate it resolves to."""
     from stayline.functions.rates import keyed_rate
 
-    pairs = wh.landed("shifts").where(F.col("hourly_rate").isNotNull()).select(
+    pairs = wh.inputs.shifts.where(F.col("hourly_rate").isNotNull()).select(
         "hourly_rate", "role").distinct()
     return pairs.select("hourly_rate", "role", keyed_rate("hourly_rate", "role").alias("rate"))
 
@@ -189,12 +190,8 @@ def schema_drift_union(wh: Warehouse, tables=("resident_snapshots", "shifts")) -
     parts = []
     for t in tables:
         source = wh.inputs.table(t)
-        columns = list(cfg.SOURCE_COLUMNS[t]) + [
-            c for c in source.columns if c not in cfg.SOURCE_COLUMNS[t] and c not in cfg.LINEAGE]
-        rows = landed_rows(source, t) if set(columns) == set(cfg.SOURCE_COLUMNS[t]) else None
-        if rows is None:
-            from stayline.sources.tables import with_columns_of
-            rows = with_columns_of(source, columns)
+        columns = all_columns(source, t)
+        rows = landed_rows(source, t, columns)
         filled = rows.groupBy(cfg.SOURCE_FILE).agg(
             *[F.count(ident(c)).alias(c) for c in columns])
         stacked = filled.select(

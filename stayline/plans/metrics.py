@@ -34,21 +34,15 @@ def monthly_occupancy(wh: Warehouse) -> DataFrame:
     Days of a month count only between the census's first and last day, so
     a partial first or last month is not diluted.
     """
-    occupied = wh.fact_resident_day.groupBy(
-        "community_key", _month("date").alias("month")
-    ).agg(
-        F.count(F.lit(1)).alias("occupied_resident_days"),
-        F.min("date").alias("__first"),
-        F.max("date").alias("__last"),
-    )
-    bounds = occupied.agg(F.min("__first").alias("lo"), F.max("__last").alias("hi"))
+    occupied = wh.window_days.groupBy("community_key", _month("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("occupied_resident_days"))
     days = (
-        wh.dim_date.join(F.broadcast(bounds), F.col("date").between(F.col("lo"), F.col("hi")))
+        wh.dim_date.join(F.broadcast(wh.census_bounds), F.col("date").between(F.col("lo"), F.col("hi")))
         .groupBy(_month("date").alias("month"))
         .agg(F.count(F.lit(1)).alias("days_in_month"))
     )
     out = (
-        occupied.drop("__first", "__last")
+        occupied
         .join(unit_counts(wh), "community_key")
         .join(F.broadcast(days), "month")
         .join(_communities(wh), "community_key")
@@ -184,3 +178,43 @@ def acuity_increase_alerts(wh: Warehouse) -> DataFrame:
         "resident_id", "community_id", "first_name", "last_name", "from_date", "from_score",
         "to_date", "to_score", "score_increase",
     ).orderBy(F.desc("score_increase"), "resident_id")
+
+
+def census_by_care_level_month(wh: Warehouse) -> DataFrame:
+    """Resident-days of the reporting window per community, month and care level on the day."""
+    days = wh.window_days.groupBy("community_key", _month("date").alias("month"), "care_level").agg(
+        F.count(F.lit(1)).cast("long").alias("resident_days"))
+    return days.join(_communities(wh), "community_key").select(
+        "community_id", "month", "care_level", "resident_days")
+
+
+def lead_funnel_conversion(wh: Warehouse) -> DataFrame:
+    """Leads per community and month of creation, and how many of them reached each later step."""
+    steps = {"toured": "tour_date", "deposited": "deposit_date", "moved_in": "move_in_date"}
+    funnel = wh.fact_lead.groupBy("community_key", _month("created_date").alias("month")).agg(
+        F.count(F.lit(1)).cast("long").alias("leads_created"),
+        *[F.count(day).cast("long").alias(step) for step, day in steps.items()])
+    return funnel.join(_communities(wh), "community_key").select(
+        "community_id", "month", "leads_created", *steps,
+        rounded_ratio("(moved_in * 100)", "leads_created", 1).alias("move_in_pct"))
+
+
+def lease_revenue_vs_list_rent(wh: Warehouse) -> DataFrame:
+    """Rent of all leases against the list rent of their units, per community and unit type.
+
+    The list rent and the gap count leases for which both amounts are known.
+    """
+    units = wh.dim_unit.select("unit_key", "unit_type", "monthly_rent")
+    leases = wh.fact_lease.join(units, "unit_key", "left")
+    known = F.col("monthly_rate").isNotNull() & F.col("monthly_rent").isNotNull()
+
+    def total(amount):
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(38,4)")
+
+    revenue = leases.groupBy("community_key", "unit_type").agg(
+        F.count(F.lit(1)).cast("long").alias("lease_count"),
+        total(F.col("monthly_rate")).alias("lease_revenue"),
+        total(F.when(known, F.col("monthly_rent"))).alias("list_rent"),
+        total(F.when(known, F.col("monthly_rent") - F.col("monthly_rate"))).alias("rent_gap"))
+    return revenue.join(_communities(wh), "community_key").select(
+        "community_id", "unit_type", "lease_count", "lease_revenue", "list_rent", "rent_gap")

@@ -259,13 +259,33 @@ class Warehouse:
     @cached_property
     def resident_days(self) -> DataFrame:
         """Each resident-day of every valid stay with the care-level version valid that day."""
+        return self._expanded_stays(None, None)
+
+    @cached_property
+    def window_days(self) -> DataFrame:
+        """The resident-days inside the reporting window; stays are clipped before they are expanded."""
+        return self._expanded_stays(*self.window).drop("admit_date", "discharge_date")
+
+    @cached_property
+    def census_bounds(self) -> DataFrame:
+        """One row: the first and last day (lo, hi) that the census holds."""
+        stop = stay_stop(F.col("discharge_date"), self.as_of)
+        return self.dim_resident.where(F.col("admit_date") <= stop).agg(
+            F.min("admit_date").alias("lo"), F.max(stop).alias("hi"))
+
+    def _expanded_stays(self, start: dt.date | None, end: dt.date | None) -> DataFrame:
         stays = self.dim_resident.select("resident_id", "resident_key", "community_key",
                                          "admit_date", "discharge_date")
+        stop = stay_stop(F.col("discharge_date"), self.as_of)
+        if start is not None:
+            stays = stays.where((F.col("admit_date") <= F.lit(end)) & (F.col("admit_date") <= stop)
+                                & (stop >= F.lit(start)))
+            stays = stays.withColumn("admit_date", F.greatest("admit_date", F.lit(start)))
+            stop = F.least(stop, F.lit(end))
         versions = self.care_level_versions.select(
             "resident_id", "effective_date", "end_date", "resident_care_level_key", "care_level")
         return expand_with_versions(
-            stays, versions, "resident_id", "admit_date",
-            stay_stop(F.col("discharge_date"), self.as_of), "effective_date", "end_date",
+            stays, versions, "resident_id", "admit_date", stop, "effective_date", "end_date",
             ["resident_care_level_key", "care_level"])
 
     @cached_property

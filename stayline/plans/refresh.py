@@ -23,6 +23,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stayline import config as cfg
 from stayline.functions.text import ident
@@ -30,7 +31,7 @@ from stayline.plans import audit, quality
 from stayline.plans.cleaning import Cleaned
 from stayline.plans.model import Warehouse
 from stayline.sources import manifest, sinks
-from stayline.sources.tables import Inputs, with_columns_of
+from stayline.sources.tables import Inputs, all_columns, with_columns_of
 
 # Declared column types of the star schema.
 GOLD_SCHEMAS = {
@@ -117,6 +118,7 @@ class Refresh:
         self.run_id = sinks.next_version(self.spark, self.ledger_path, VERSION)
         self.window = manifest.window_bounds(inputs.export_files)
         self.written: list[tuple[str, str, str]] = []  # (layer, table, path)
+        self.schemas: dict[str, StructType] = {}  # by path; a table without rows has no file to tell it
 
     # -- state ------------------------------------------------------------
     def previous_ledger(self) -> DataFrame:
@@ -171,7 +173,7 @@ class Refresh:
             source = self.inputs.table(table)
             wanted = wanted.withColumn(cfg.INGESTED_AT, F.col(cfg.INGESTED_AT).cast(
                 source.schema[cfg.INGESTED_AT].dataType))
-            rows = with_columns_of(source, cfg.SOURCE_COLUMNS[table]).join(
+            rows = with_columns_of(source, all_columns(source, table)).join(
                 F.broadcast(wanted), [cfg.SOURCE_FILE, cfg.INGESTED_AT], "left_semi")
             rows = rows.withColumn(FILE_KEY, F.sha2(F.col(cfg.SOURCE_FILE), 256))
             if any(r["current_rows"] > 0 for r in mine):
@@ -188,7 +190,7 @@ class Refresh:
 
     def raw_inputs(self) -> Inputs:
         raw = Inputs(self.spark, self.inputs.folder)
-        for name in ("communities", "export_files", "ingest_ledger", "access_requests"):
+        for name in ("communities", "export_files", "ingest_ledger"):
             raw.override(name, self.inputs.table(name))
         for t in cfg.SOURCE_TABLES:
             raw.override(t, self.raw_table(t))
@@ -199,7 +201,8 @@ class Refresh:
         path = sinks.table_path(self.root, layer, name)
         sinks.overwrite(df, path, partition_by)
         self.written.append((layer, name, path))
-        back = self.spark.read.parquet(path)
+        self.schemas[path] = df.schema
+        back = self.spark.read.schema(df.schema).parquet(path)
         return back.drop(*partition_by) if partition_by else back
 
     def build_silver(self) -> Warehouse:
@@ -231,7 +234,9 @@ class Refresh:
     # -- audit and ledger -----------------------------------------------------
     def _write_run(self, name: str, df: DataFrame) -> None:
         path = sinks.table_path(self.root, "audit", name)
-        sinks.overwrite_partitions(df.withColumn(RUN, F.lit(self.run_id).cast("long")), path, [RUN])
+        df = df.withColumn(RUN, F.lit(self.run_id).cast("long"))
+        sinks.overwrite_partitions(df, path, [RUN])
+        self.schemas[path] = df.schema
         self.written.append(("audit", name, path))
 
     def write_audit(self, wh: Warehouse, changes: DataFrame) -> None:
@@ -271,7 +276,8 @@ class Refresh:
         """A written table as of this run (audit tables: this run's version)."""
         paths = {(lay, nm): pth for lay, nm, pth in self.written}
         path = paths.get((layer, name), sinks.table_path(self.root, layer, name))
-        df = self.spark.read.parquet(path)
+        reader = self.spark.read
+        df = (reader.schema(self.schemas[path]) if path in self.schemas else reader).parquet(path)
         if layer == "audit" and name == "ingest_ledger":
             return df.where(F.col(VERSION) == self.run_id).drop(VERSION)
         if layer == "audit":
@@ -296,7 +302,9 @@ def fingerprints(refresh: Refresh) -> DataFrame:
     parts = []
     for layer, name, _ in refresh.written:
         df = refresh.current(layer, name)
-        row_hash = F.xxhash64(*[F.col(ident(c)) for c in df.columns]).cast("decimal(38,0)")
+        # The hash skips NULLs, so where they stand is hashed too.
+        columns = [F.col(ident(c)) for c in df.columns]
+        row_hash = F.xxhash64(*columns, *[c.isNull() for c in columns]).cast("decimal(38,0)")
         parts.append(df.agg(F.count(F.lit(1)).cast("long").alias("rows"),
                             F.coalesce(F.sum(row_hash), F.lit(0)).cast("decimal(38,0)").alias("hash"))
                      .select(F.lit(name).alias("table_name"), "rows", "hash"))

@@ -21,11 +21,17 @@ def table_path(root: str, layer: str, name: str) -> str:
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    """The Parquet table at ``path``, or None when nothing or only an empty table was written there.
+
+    Columns that only some of its files have are all read.  Any other
+    failure to read it is an error.
+    """
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.option("mergeSchema", "true").parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -60,18 +60,31 @@ def current_deliveries(df: DataFrame) -> DataFrame:
     return df.groupBy(SOURCE_FILE).agg(F.max(INGESTED_AT).alias(INGESTED_AT))
 
 
-def landed_rows(df: DataFrame, table: str) -> DataFrame:
-    """Rows of each file's latest delivery, business columns with null tokens as NULL.
+def all_columns(df: DataFrame, table: str) -> list[str]:
+    """The table's known business columns, then any others its exports have brought."""
+    known = SOURCE_COLUMNS[table]
+    return [*known, *(c for c in df.columns if c not in known and c not in (SOURCE_FILE, INGESTED_AT))]
+
+
+def current_rows(df: DataFrame, table: str, columns=None) -> DataFrame:
+    """Rows of each file's latest delivery, values as exported.
 
     The per-file maximum is a partial aggregate with one row per delivered
     file, broadcast back to the rows, so a file holding most rows is never
     shuffled into a single task.
     """
-    rows = with_columns_of(df, SOURCE_COLUMNS[table])
+    columns = columns or SOURCE_COLUMNS[table]
+    rows = with_columns_of(df, columns)
     latest = bounded(current_deliveries(rows))
-    kept = rows.join(latest, [SOURCE_FILE, INGESTED_AT], "left_semi")
-    return kept.selectExpr(
-        *[f"{null_tokens_sql(c)} AS {ident(c)}" for c in SOURCE_COLUMNS[table]],
+    return rows.join(latest, [SOURCE_FILE, INGESTED_AT], "left_semi").select(
+        *[ident(c) for c in columns], SOURCE_FILE, INGESTED_AT)
+
+
+def landed_rows(df: DataFrame, table: str, columns=None) -> DataFrame:
+    """``current_rows`` with the exports' null tokens as NULL in all business columns."""
+    columns = columns or SOURCE_COLUMNS[table]
+    return current_rows(df, table, columns).selectExpr(
+        *[f"{null_tokens_sql(c)} AS {ident(c)}" for c in columns],
         SOURCE_FILE,
         INGESTED_AT,
     )
