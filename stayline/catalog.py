@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from stayline import config as cfg
 from stayline.plans import access, metrics
 from stayline.plans.model import Warehouse
-from stayline.sources import manifest
+from stayline.session import run_folder
+from stayline.sources import manifest, sinks
 from stayline.sources.tables import Inputs, current_rows
 
 
@@ -42,14 +43,20 @@ def file_change_detection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the next ledger as a new table; the old one stays as it is."""
     i = Inputs(spark, folder)
-    return manifest.ingest_ledger_upsert(i.export_files, i.ingest_ledger)
+    return sinks.publish(manifest.ingest_ledger_upsert(i.export_files, i.ingest_ledger),
+                         run_folder(spark, "ingest-ledger"))
 
 
 # -- cleaning -------------------------------------------------------------
 
 def _clean(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return warehouse(spark, folder).cleaned(table).clean
+    """Write a source's clean rows and its rejects; return the clean rows."""
+    wh = warehouse(spark, folder)
+    cleaned = wh.cleaned(table)
+    wh.store(f"{table}_rejects", cleaned.rejects)
+    return wh.store(table, cleaned.clean)
 
 
 def clean_residents(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +64,8 @@ def clean_residents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_residents_history(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse(spark, folder).resident_history
+    wh = warehouse(spark, folder)
+    return wh.store("resident_history", wh.resident_history)
 
 
 def clean_incidents(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +146,10 @@ def point_in_time_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_resident_day(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse(spark, folder).fact_resident_day
+    """Write the daily census by month and return it."""
+    wh = warehouse(spark, folder)
+    by_month = wh.fact_resident_day.withColumn("month", F.date_format("date", "yyyy-MM"))
+    return wh.store("fact_resident_day", by_month, ["month"])
 
 
 def fact_acuity_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,19 +289,22 @@ check_key_uniqueness = _check("check_key_uniqueness")
 def anomaly_summary(spark: SparkSession, folder: str) -> DataFrame:
     from stayline.plans import audit
 
-    return audit.anomaly_summary(warehouse(spark, folder))
+    wh = warehouse(spark, folder)
+    return wh.store("anomalies", audit.anomaly_summary(wh))
 
 
 def revised_file_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     from stayline.plans import audit
 
-    return audit.revised_file_anomalies(file_change_detection(spark, folder))
+    return sinks.publish(audit.revised_file_anomalies(file_change_detection(spark, folder)),
+                         run_folder(spark, "anomalies"))
 
 
 def layer_row_stats(spark: SparkSession, folder: str) -> DataFrame:
     from stayline.plans import audit
 
-    return audit.layer_row_stats(warehouse(spark, folder), file_change_detection(spark, folder))
+    wh = warehouse(spark, folder)
+    return wh.store("layer_stats", audit.layer_row_stats(wh, file_change_detection(spark, folder)))
 
 
 def _profile(name):
@@ -328,7 +342,6 @@ def dedupe_latest_by_key(spark: SparkSession, folder: str) -> DataFrame:
 def validation_verdict(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the warehouse, run the whole check suite over it and store the verdict."""
     from stayline.plans.refresh import Refresh, validation_suite
-    from stayline.session import run_folder
 
     r = Refresh(Inputs(spark, folder), run_folder(spark, "verdict"))
     r.land()
@@ -340,29 +353,27 @@ def validation_verdict(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     from stayline.plans.refresh import Refresh
-    from stayline.session import run_folder
 
-    summary = Refresh(Inputs(spark, folder), run_folder(spark, "bronze")).land()
-    return spark.createDataFrame(summary.collect(), summary.schema)
+    refresh = Refresh(Inputs(spark, folder), run_folder(spark, "bronze"))
+    summary = refresh.land()
+    refresh.commit_ledger()
+    return summary
 
 
 def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
     from stayline.plans.refresh import run_silver_only
-    from stayline.session import run_folder
 
     return run_silver_only(Inputs(spark, folder), run_folder(spark, "silver"))
 
 
 def gold_build(spark: SparkSession, folder: str) -> DataFrame:
     from stayline.plans.refresh import run_through_gold
-    from stayline.session import run_folder
 
     return run_through_gold(Inputs(spark, folder), run_folder(spark, "gold"))
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     from stayline.plans.refresh import Refresh
-    from stayline.session import run_folder
 
     return Refresh(Inputs(spark, folder), run_folder(spark, "refresh")).run()
 
@@ -370,7 +381,6 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_rerun_idempotent(spark: SparkSession, folder: str) -> DataFrame:
     """Run the refresh twice on the same inputs and compare every table the runs wrote."""
     from stayline.plans.refresh import Refresh, fingerprints
-    from stayline.session import run_folder
 
     root = run_folder(spark, "rerun")
     first = Refresh(Inputs(spark, folder), root)
@@ -392,7 +402,6 @@ def refresh_rerun_idempotent(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a refresh after its cleaned-layer writes, restart it, and compare with a clean run."""
     from stayline.plans.refresh import Refresh, StoppedRun, fingerprints
-    from stayline.session import run_folder
 
     root = run_folder(spark, "restart")
     try:

@@ -61,7 +61,7 @@ def layer_row_stats(wh: Warehouse, changes: DataFrame) -> DataFrame:
         )
         moved = files.where(F.col("status").isin("new", "updated")).select("file_name")
         landed = _per_file_rows(wh, t).join(
-            F.broadcast(moved), F.col(cfg.SOURCE_FILE) == F.col("file_name"), "left_semi")
+            moved, F.col(cfg.SOURCE_FILE) == F.col("file_name"), "left_semi")
         counts = [
             file_counts.select(F.lit("files_new").alias("k"), F.col("files_new").alias("v")),
             file_counts.select(F.lit("files_updated").alias("k"), F.col("files_updated").alias("v")),

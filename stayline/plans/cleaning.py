@@ -42,11 +42,20 @@ class Cleaned:
     landed: DataFrame
     deduplicated: DataFrame
     dropped_rejects: DataFrame | None = None  # rejects that also left the clean table
+    keyed: DataFrame | None = None  # the rows that were deduplicated, and by which key
+    key: tuple[str, ...] = ()
 
     @property
     def leaving_rejects(self) -> DataFrame:
         return self.rejects if self.dropped_rejects is None else self.dropped_rejects
 
+    def repeats(self) -> DataFrame:
+        """One row (n): rows beyond the first of each key, counted without the deduplicated rows."""
+        if self.keyed is None:
+            return self.landed.limit(0).agg(F.count(F.lit(1)).alias("n"))
+        per_key = self.keyed.groupBy(*self.key).agg(F.count(F.lit(1)).alias("n"))
+        return per_key.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("n"))
+
 
 def _parse_dates(df: DataFrame, cols) -> DataFrame:
     return df.withColumns({c: parse_mixed_date(c) for c in cols})
@@ -105,7 +114,7 @@ def clean_residents(landed: DataFrame, communities: DataFrame, as_of: dt.date) -
     rejects = rejects.select(*columns, REJECT_REASON)
     clean = _null_bad_fields(flagged.where(F.col("__known"))).select(*columns)
     dropped = flagged.where(~F.col("__known")).select(*columns)
-    return Cleaned(clean, rejects, landed, deduped, dropped)
+    return Cleaned(clean, rejects, landed, deduped, dropped, typed, RESIDENT_KEY)
 
 
 def clean_residents_history(landed: DataFrame, communities: DataFrame, as_of: dt.date) -> DataFrame:
@@ -129,7 +138,7 @@ def clean_incidents(landed: DataFrame, communities: DataFrame) -> Cleaned:
     typed = _parse_dates(deduped, ["incident_date"]).withColumn(
         "severity", whole_number_of("severity"))
     clean, rejects = _community_split(typed, communities)
-    return Cleaned(clean, rejects, landed, deduped)
+    return Cleaned(clean, rejects, landed, deduped, keyed=landed, key=("incident_id",))
 
 
 def _empty_rejects(df: DataFrame) -> DataFrame:
@@ -142,8 +151,9 @@ def clean_care_history(landed: DataFrame) -> Cleaned:
         "previous_level": care_level_code("previous_level"),
         "new_level": care_level_code("new_level"),
     })
-    deduped = dedupe_latest_by_key(typed, ["resident_id", "change_date", "new_level"])
-    return Cleaned(deduped, _empty_rejects(deduped), landed, deduped)
+    key = ("resident_id", "change_date", "new_level")
+    deduped = dedupe_latest_by_key(typed, key)
+    return Cleaned(deduped, _empty_rejects(deduped), landed, deduped, keyed=typed, key=key)
 
 
 def clean_units(landed: DataFrame, communities: DataFrame) -> Cleaned:
@@ -152,7 +162,7 @@ def clean_units(landed: DataFrame, communities: DataFrame) -> Cleaned:
         "monthly_rent", parse_decimal("monthly_rent"))
     deduped = dedupe_latest_by_key(typed, ["unit_id", "snapshot_date"])
     clean, rejects = _community_split(deduped, communities)
-    return Cleaned(clean, rejects, landed, deduped)
+    return Cleaned(clean, rejects, landed, deduped, keyed=typed, key=("unit_id", "snapshot_date"))
 
 
 def clean_leases(landed: DataFrame, communities: DataFrame) -> Cleaned:
@@ -161,7 +171,7 @@ def clean_leases(landed: DataFrame, communities: DataFrame) -> Cleaned:
     typed = _parse_dates(deduped, ["move_in_date", "move_out_date"]).withColumn(
         "monthly_rate", parse_decimal("monthly_rate"))
     clean, rejects = _community_split(typed, communities)
-    return Cleaned(clean, rejects, landed, deduped)
+    return Cleaned(clean, rejects, landed, deduped, keyed=landed, key=("lease_id",))
 
 
 def clean_shifts(landed: DataFrame, communities: DataFrame) -> Cleaned:
@@ -173,7 +183,7 @@ def clean_shifts(landed: DataFrame, communities: DataFrame) -> Cleaned:
     })
     rate_rule = (cfg.REASON_UNRESOLVABLE_RATE, F.col("hourly_rate").isNull())
     clean, rejects = _community_split(typed, communities, [rate_rule])
-    return Cleaned(clean, rejects, landed, deduped)
+    return Cleaned(clean, rejects, landed, deduped, keyed=landed, key=("shift_id",))
 
 
 def clean_reviews(landed: DataFrame, communities: DataFrame) -> Cleaned:
@@ -182,7 +192,7 @@ def clean_reviews(landed: DataFrame, communities: DataFrame) -> Cleaned:
     typed = _parse_dates(deduped, ["review_date", "responded_at"]).withColumn(
         "rating", whole_number_of("rating"))
     clean, rejects = _community_split(typed, communities)
-    return Cleaned(clean, rejects, landed, deduped)
+    return Cleaned(clean, rejects, landed, deduped, keyed=landed, key=("review_id",))
 
 
 def lead_collisions(landed: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -21,10 +22,18 @@ from stayline.operators.intervals import expand_with_versions, stay_stop
 from stayline.operators.joins import lookup
 from stayline.operators.keys import with_dense_key
 from stayline.plans import cleaning
-from stayline.sources.manifest import window_bounds
 from stayline.session import run_folder
+from stayline.sources import sinks
+from stayline.sources.manifest import window_bounds
 from stayline.sources.tables import Inputs, landed_rows
 
+# Properties that hold each cleaned source, and a star-schema table of another name.
+CLEANED_ATTR = {
+    "resident_snapshots": "residents", "care_changes": "care_history",
+    "incident_reports": "incidents", "unit_snapshots": "units", "leases": "leases",
+    "shifts": "shifts", "reviews": "reviews", "leads": "leads",
+}
+GOLD_ATTR = {"dim_resident_care_level": "care_level_versions"}
 
 
 class Warehouse:
@@ -38,15 +47,26 @@ class Warehouse:
         self._landed: dict[str, DataFrame] = {}
         self.workdir = workdir or run_folder(self.spark, "build")
 
-    def _materialize(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` to this build's work folder and read it back.
+    def store(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as table ``name`` of this build's folder and read it back.
 
-        Used for the dimensions: they are small, feed many later plans, and
-        carry surrogate keys that must be computed exactly once.
+        Used for results to keep, and for the dimensions: they are small,
+        feed many later plans, and carry surrogate keys that must be
+        computed exactly once.
         """
-        path = os.path.join(self.workdir, name)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return sinks.publish(df, os.path.join(self.workdir, name), partition_by)
+
+    def provide(self, **tables) -> None:
+        """Use stored tables where this warehouse would build them; names are those of its properties."""
+        vars(self).update(tables)
+
+    def provide_cleaned(self, table: str, clean: DataFrame, rejects: DataFrame) -> None:
+        """Use a source's stored clean rows and rejects."""
+        self.provide(**{CLEANED_ATTR[table]: replace(self.cleaned(table), clean=clean, rejects=rejects)})
+
+    def table(self, name: str) -> DataFrame:
+        """A star-schema table by name; only what it needs is built."""
+        return getattr(self, GOLD_ATTR.get(name, name))
 
     def _keys_dir(self, name: str) -> str:
         return os.path.join(self.workdir, "keys", name)
@@ -112,16 +132,7 @@ class Warehouse:
         return cleaning.clean_leads(self.landed("leads"), self.communities)
 
     def cleaned(self, table: str) -> cleaning.Cleaned:
-        return {
-            "resident_snapshots": lambda: self.residents,
-            "care_changes": lambda: self.care_history,
-            "incident_reports": lambda: self.incidents,
-            "unit_snapshots": lambda: self.units,
-            "leases": lambda: self.leases,
-            "shifts": lambda: self.shifts,
-            "reviews": lambda: self.reviews,
-            "leads": lambda: self.leads,
-        }[table]()
+        return getattr(self, CLEANED_ATTR[table])
 
     # -- dimensions -------------------------------------------------------
     @cached_property
@@ -129,11 +140,11 @@ class Warehouse:
         """Listed communities with their state and region, keyed by community_id order."""
         base = self.communities.select("community_id", "state", "region")
         keyed = with_dense_key(base, ["community_id"], "community_key", self._keys_dir("community"))
-        return self._materialize("dim_community", keyed)
+        return self.store("dim_community", keyed)
 
     @cached_property
     def community_lookup(self) -> DataFrame:
-        """dim_community, broadcast after a size check (it holds the listed communities)."""
+        """dim_community, broadcast: it holds one row per listed community."""
         from stayline.operators.joins import bounded
 
         return bounded(self.dim_community)
@@ -148,7 +159,7 @@ class Warehouse:
         """Each resident's row from the latest snapshot period that holds it."""
         order = [f"({period_start_sql(cfg.SOURCE_FILE)})", cfg.INGESTED_AT, cfg.SOURCE_FILE,
                  "community_id", "care_level", "acuity_score", "admit_date", "discharge_date"]
-        return self._materialize(
+        return self.store(
             "latest_residents", latest_per_key(self.residents.clean, ["resident_id"], order))
 
     @cached_property
@@ -196,7 +207,7 @@ class Warehouse:
         keyed = with_dense_key(
             versions, ["resident_id", "effective_date", "care_level", "end_date", "change_reason"],
             "resident_care_level_key", self._keys_dir("care_level"))
-        return self._materialize("dim_resident_care_level", keyed.select(
+        return self.store("dim_resident_care_level", keyed.select(
             "resident_care_level_key", "resident_id", "care_level", "effective_date", "end_date",
             "is_current", "change_reason"))
 
@@ -213,7 +224,7 @@ class Warehouse:
                 "admit_date", "discharge_date", "care_level", "acuity_score"]
         keyed = with_dense_key(snap.select(*cols), ["resident_id"], "resident_key",
                                self._keys_dir("resident"))
-        return self._materialize("dim_resident", keyed.select("resident_key", *cols))
+        return self.store("dim_resident", keyed.select("resident_key", *cols))
 
     @cached_property
     def dim_unit(self) -> DataFrame:
@@ -224,7 +235,7 @@ class Warehouse:
         latest = self._community_key(latest).select("unit_id", "community_key", "unit_type",
                                                     "monthly_rent")
         keyed = with_dense_key(latest, ["unit_id"], "unit_key", self._keys_dir("unit"))
-        return self._materialize("dim_unit", keyed.select(
+        return self.store("dim_unit", keyed.select(
             "unit_key", "unit_id", "community_key", "unit_type", "monthly_rent"))
 
     @cached_property
@@ -236,7 +247,7 @@ class Warehouse:
         latest = self._community_key(latest, alias="latest_community_key").select(
             "employee_id", F.col("role").alias("latest_role"), "latest_community_key")
         keyed = with_dense_key(latest, ["employee_id"], "employee_key", self._keys_dir("employee"))
-        return self._materialize("dim_employee", keyed.select(
+        return self.store("dim_employee", keyed.select(
             "employee_key", "employee_id", "latest_role", "latest_community_key"))
 
     @cached_property
@@ -339,26 +350,6 @@ class Warehouse:
         return df.select("lead_id", "community_key", "lead_source", "created_date", "tour_date",
                          "deposit_date", "move_in_date", "status", "lost_reason")
 
-    def gold_tables(self) -> dict[str, DataFrame]:
-        """The 13 star-schema tables by name."""
-        return {
-            "dim_community": self.dim_community,
-            "dim_resident": self.dim_resident,
-            "dim_resident_care_level": self.care_level_versions,
-            "dim_unit": self.dim_unit,
-            "dim_employee": self.dim_employee,
-            "dim_date": self.dim_date,
-            "fact_resident_day": self.fact_resident_day,
-            "fact_acuity_snapshot": self.fact_acuity_snapshot,
-            "fact_lease": self.fact_lease,
-            "fact_labor": self.fact_labor,
-            "fact_incident": self.fact_incident,
-            "fact_review": self.fact_review,
-            "fact_lead": self.fact_lead,
-        }
-
-
-
 
 def census_matches(events: DataFrame, wh: Warehouse, resident_key: str, day: str) -> DataFrame:
     """Events joined to the census row of the same resident and day, without the census.

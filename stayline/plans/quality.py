@@ -54,12 +54,12 @@ def check_row_counts(wh: Warehouse) -> DataFrame:
     rows = []
     for table in SOURCE_TABLES:
         c = wh.cleaned(table)
-        counts = scalars(rows_in=_count(c.landed, "n"), kept=_count(c.deduplicated, "n"),
+        counts = scalars(rows_in=_count(c.landed, "n"), repeats=c.repeats(),
                          left=_count(c.leaving_rejects, "n"), rows_out=_count(c.clean, "n"))
         rows.append(counts.select(
             F.lit(f"row_count_reconciliation[{table}]").alias("check"),
             F.col("rows_in").cast("long").alias("rows_in"),
-            (F.col("rows_in") - F.col("kept") + F.col("left")).cast("long").alias("rows_dropped"),
+            (F.col("repeats") + F.col("left")).cast("long").alias("rows_dropped"),
             F.col("rows_out").cast("long").alias("rows_out"),
         ))
     df = reduce(DataFrame.unionByName, rows).withColumn(
@@ -120,7 +120,9 @@ def _single(name: str, violations: DataFrame, severity: str = "high",
 
 
 def check_interval_overlap(wh: Warehouse) -> DataFrame:
-    return _single("no_overlapping_leases_per_resident", _count(overlapping_leases(wh), "violations"),
+    """Leases that overlap an earlier one of their resident; they are kept as table lease_overlaps."""
+    found = wh.store("lease_overlaps", overlapping_leases(wh))
+    return _single("no_overlapping_leases_per_resident", _count(found, "violations"),
                    action="raise_to_client")
 
 
@@ -147,9 +149,8 @@ FUTURE_DATE_COLUMNS = (
 
 def check_future_dates(wh: Warehouse) -> DataFrame:
     """Dates after as-of in six event columns, with a per-column breakdown."""
-    tables = wh.gold_tables()
     counts = [
-        tables[t].agg(F.count_if(F.col(c) > F.lit(wh.as_of)).cast("long").alias("n")).select(
+        wh.table(t).agg(F.count_if(F.col(c) > F.lit(wh.as_of)).cast("long").alias("n")).select(
             F.lit(f"{t}.{c}").alias("column"), "n")
         for t, c in FUTURE_DATE_COLUMNS
     ]
@@ -178,7 +179,8 @@ def out_of_range_scores(wh: Warehouse) -> DataFrame:
 
 
 def check_severity_rating_range(wh: Warehouse) -> DataFrame:
-    bad = out_of_range_scores(wh)
+    """Severities and ratings outside 1-5; their ids are kept as table score_offenders."""
+    bad = wh.store("score_offenders", out_of_range_scores(wh))
     sev = _single("incident_severity_within_1_5",
                   _count(bad.where(F.col("kind") == "incident"), "violations"), severity="medium")
     rat = _single("review_rating_within_1_5",
@@ -186,8 +188,7 @@ def check_severity_rating_range(wh: Warehouse) -> DataFrame:
     return sev.unionByName(rat)
 
 
-def _references(wh: Warehouse):
-    t = wh.gold_tables()
+def _references() -> list[tuple[str, str, str, str]]:
     community = [("fact_lease", "community_key"), ("fact_labor", "community_key"),
                  ("fact_incident", "community_key"), ("fact_review", "community_key"),
                  ("fact_lead", "community_key"), ("fact_resident_day", "community_key"),
@@ -200,16 +201,15 @@ def _references(wh: Warehouse):
              ("fact_labor", "employee_key", "dim_employee", "employee_key"),
              ("fact_resident_day", "resident_care_level_key", "dim_resident_care_level",
               "resident_care_level_key")]
-    return t, refs
+    return refs
 
 
 def check_referential_integrity(wh: Warehouse) -> DataFrame:
     """Non-NULL foreign keys with no dimension row, one check per reference; empty tables skipped."""
-    tables, refs = _references(wh)
     rows = []
-    for tbl, col, dim, key in refs:
-        per_key = tables[tbl].groupBy(F.col(col).alias("__fk")).agg(F.count(F.lit(1)).alias("__n"))
-        keys = tables[dim].select(F.col(key).alias("__dk")).distinct()
+    for tbl, col, dim, key in _references():
+        per_key = wh.table(tbl).groupBy(F.col(col).alias("__fk")).agg(F.count(F.lit(1)).alias("__n"))
+        keys = wh.table(dim).select(F.col(key).alias("__dk")).distinct()
         joined = per_key.join(keys, per_key["__fk"] == keys["__dk"], "left")
         orphan = F.col("__fk").isNotNull() & F.col("__dk").isNull()
         rows.append(joined.agg(
@@ -241,10 +241,9 @@ KEY_CHECKS = (
 
 def check_key_uniqueness(wh: Warehouse) -> DataFrame:
     """Rows beyond the first per key value (NULLs equal); empty tables skipped."""
-    tables = wh.gold_tables()
     rows = []
     for kind, tbl, key in KEY_CHECKS:
-        per_key = tables[tbl].groupBy(*key).agg(F.count(F.lit(1)).alias("__n"))
+        per_key = wh.table(tbl).groupBy(*key).agg(F.count(F.lit(1)).alias("__n"))
         rows.append(per_key.agg(
             F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("__rows"),
             F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("long").alias("violations"),

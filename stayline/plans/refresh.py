@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayline import config as cfg
+from stayline.functions.dates import table_of_file
 from stayline.functions.text import ident
 from stayline.plans import audit, quality
-from stayline.plans.cleaning import Cleaned
-from stayline.plans.model import Warehouse
+from stayline.plans.model import GOLD_ATTR, Warehouse
 from stayline.sources import manifest, sinks
 from stayline.sources.tables import Inputs, all_columns, with_columns_of
 
@@ -81,14 +81,6 @@ GOLD_ORDER = ("dim_community", "dim_resident_care_level", "dim_resident", "dim_u
               "dim_employee", "dim_date", "fact_resident_day", "fact_acuity_snapshot",
               "fact_lease", "fact_labor", "fact_incident", "fact_review", "fact_lead")
 
-# Warehouse attributes holding each cleaned source.
-CLEANED_ATTR = {
-    "resident_snapshots": "residents", "care_changes": "care_history",
-    "incident_reports": "incidents", "unit_snapshots": "units", "leases": "leases",
-    "shifts": "shifts", "reviews": "reviews", "leads": "leads",
-}
-GOLD_ATTR = {"dim_resident_care_level": "care_level_versions"}
-
 FILE_KEY = "file_key"
 RUN = "run"
 VERSION = "version"
@@ -156,33 +148,25 @@ class Refresh:
         changes = self.changes()
         present = reduce(DataFrame.unionByName, [
             self.raw_table(t).select(F.col(cfg.SOURCE_FILE).alias("file_name")).distinct()
-            .withColumn("__present", F.lit(True)) for t in cfg.SOURCE_TABLES])
+            .withColumn("present", F.lit(True)) for t in cfg.SOURCE_TABLES])
         files = self._current_rows().join(changes.select("file_name", "status"), "file_name")
-        files = files.join(present, "file_name", "left")
-        landing = files.where(F.col("status").isin("new", "updated") | F.col("__present").isNull())
-        # The landing list has one row per file: it is the only thing brought to the driver.
-        plan = landing.select("file_name", "table_name", "delivered_at", "current_rows",
-                              "__present").collect()
+        # Stored before the writes below change what is present.
+        files = sinks.publish(files.join(present, "file_name", "left"),
+                              sinks.table_path(self.root, "state", f"landings/{VERSION}={self.run_id}"))
+        due = files.where(F.col("status").isin("new", "updated") | F.col("present").isNull())
         for table in cfg.SOURCE_TABLES:
-            mine = [r for r in plan if r["table_name"] == table]
-            if not mine:
-                continue
-            wanted = self.spark.createDataFrame(
-                [(r["file_name"], r["delivered_at"]) for r in mine if r["current_rows"] > 0],
-                f"{cfg.SOURCE_FILE} string, {cfg.INGESTED_AT} timestamp_ntz")
             source = self.inputs.table(table)
-            wanted = wanted.withColumn(cfg.INGESTED_AT, F.col(cfg.INGESTED_AT).cast(
-                source.schema[cfg.INGESTED_AT].dataType))
+            wanted = due.where(F.col("table_name") == table).select(
+                F.col("file_name").alias(cfg.SOURCE_FILE),
+                F.col("delivered_at").cast(source.schema[cfg.INGESTED_AT].dataType).alias(cfg.INGESTED_AT))
             rows = with_columns_of(source, all_columns(source, table)).join(
-                F.broadcast(wanted), [cfg.SOURCE_FILE, cfg.INGESTED_AT], "left_semi")
-            rows = rows.withColumn(FILE_KEY, F.sha2(F.col(cfg.SOURCE_FILE), 256))
-            if any(r["current_rows"] > 0 for r in mine):
-                sinks.overwrite_partitions(rows, self.raw_path(table), [FILE_KEY])
-            for r in mine:
-                if r["current_rows"] == 0 and r["__present"]:
-                    # A revision that is now empty: replace its partition with no rows.
-                    sinks.overwrite(rows.limit(0).drop(FILE_KEY),
-                                    f"{self.raw_path(table)}/{FILE_KEY}={file_key(r['file_name'])}")
+                wanted, [cfg.SOURCE_FILE, cfg.INGESTED_AT], "left_semi")
+            sinks.overwrite_partitions(rows.withColumn(FILE_KEY, F.sha2(F.col(cfg.SOURCE_FILE), 256)),
+                                       self.raw_path(table), [FILE_KEY])
+        # Only the names of files that lost all their rows come to the driver: each one's folder is emptied.
+        for r in due.where("current_rows = 0 AND present").select("file_name", "table_name").collect():
+            none = self.raw_table(r["table_name"]).limit(0)
+            sinks.overwrite(none, f"{self.raw_path(r['table_name'])}/{FILE_KEY}={file_key(r['file_name'])}")
         summary = files.groupBy("table_name", "status").agg(
             F.count(F.lit(1)).cast("long").alias("file_count"),
             F.sum("current_rows").cast("long").alias("row_count"))
@@ -199,11 +183,9 @@ class Refresh:
     # -- cleaned layer ----------------------------------------------------
     def _write(self, layer: str, name: str, df: DataFrame, partition_by=None) -> DataFrame:
         path = sinks.table_path(self.root, layer, name)
-        sinks.overwrite(df, path, partition_by)
         self.written.append((layer, name, path))
         self.schemas[path] = df.schema
-        back = self.spark.read.schema(df.schema).parquet(path)
-        return back.drop(*partition_by) if partition_by else back
+        return sinks.publish(df, path, partition_by)
 
     def build_silver(self) -> Warehouse:
         """Write every cleaned table, its rejects and the resident history; pin them for gold."""
@@ -212,23 +194,21 @@ class Refresh:
             c = wh.cleaned(t)
             clean = self._write("silver", t, c.clean)
             rejects = self._write("silver", f"{t}_rejects", c.rejects)
-            wh.__dict__[CLEANED_ATTR[t]] = Cleaned(clean, rejects, c.landed, c.deduplicated,
-                                                   c.dropped_rejects)
-        wh.__dict__["resident_history"] = self._write("silver", "resident_history",
-                                                      wh.resident_history)
+            wh.provide_cleaned(t, clean, rejects)
+        wh.provide(resident_history=self._write("silver", "resident_history", wh.resident_history))
         return wh
 
     # -- star schema --------------------------------------------------------
     def build_gold(self, wh: Warehouse) -> Warehouse:
         """Write the 13 tables with their declared types, each read back before its dependents."""
         for name in GOLD_ORDER:
-            df = typed(wh.gold_tables()[name], GOLD_SCHEMAS[name])
+            df = typed(wh.table(name), GOLD_SCHEMAS[name])
             if name == "fact_resident_day":
                 df = df.withColumn("month", F.date_format("date", "yyyy-MM"))
                 back = self._write("gold", name, df, ["month"])
             else:
                 back = self._write("gold", name, df)
-            wh.__dict__[GOLD_ATTR.get(name, name)] = back
+            wh.provide(**{GOLD_ATTR.get(name, name): back})
         return wh
 
     # -- audit and ledger -----------------------------------------------------
@@ -249,7 +229,10 @@ class Refresh:
 
     def commit_ledger(self) -> None:
         """Write the next ledger version: the last step of a run."""
-        nxt = manifest.ingest_ledger_upsert(self.inputs.export_files, self.previous_ledger())
+        # Files of unknown tables were not landed, so they stay new until a table takes them.
+        landed = self.inputs.export_files.where(F.coalesce(table_of_file("file_name"), F.col("table_name"))
+                                                .isin(*cfg.SOURCE_TABLES))
+        nxt = manifest.ingest_ledger_upsert(landed, self.previous_ledger())
         sinks.overwrite_partitions(
             nxt.select("file_name", "file_hash").withColumn(VERSION, F.lit(self.run_id).cast("long")),
             self.ledger_path, [VERSION])
@@ -311,6 +294,36 @@ def fingerprints(refresh: Refresh) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """The warehouse that a finished refresh published at ``root``.
+
+    Reports and checks on it read the stored tables; no export is read or
+    cleaned again.
+    """
+    def stored(name: str) -> DataFrame:
+        schema = ", ".join(f"{c} {t}" for c, t in GOLD_SCHEMAS[name])
+        if name == "fact_resident_day":
+            schema += ", month string"
+        return spark.read.schema(schema).parquet(sinks.table_path(root, "gold", name)).drop("month")
+
+    gold = {name: stored(name) for name in GOLD_ORDER}
+    raw = Inputs(spark, root)
+    raw.override("communities", gold["dim_community"].drop("community_key"))
+    for t in cfg.SOURCE_TABLES:
+        rows = sinks.read_if_exists(spark, sinks.table_path(root, "raw", t))
+        if rows is None:
+            columns = [*cfg.SOURCE_COLUMNS[t], cfg.SOURCE_FILE]
+            rows = spark.createDataFrame([], ", ".join(f"{c} string" for c in columns) + f", {cfg.INGESTED_AT} timestamp")
+        raw.override(t, rows.drop(FILE_KEY))
+    window = gold["dim_date"].agg(F.min("date"), F.max("date")).first()
+    wh = Warehouse(raw, window=tuple(window))
+    for t in cfg.SOURCE_TABLES:
+        wh.provide_cleaned(t, *(spark.read.parquet(sinks.table_path(root, "silver", n)) for n in (t, f"{t}_rejects")))
+    wh.provide(resident_history=spark.read.parquet(sinks.table_path(root, "silver", "resident_history")),
+               **{GOLD_ATTR.get(name, name): df for name, df in gold.items()})
+    return wh
+
+
 def run_silver_only(inputs: Inputs, root: str) -> DataFrame:
     """Land and clean: the cleaned-layer summary of a refresh."""
     r = Refresh(inputs, root)
@@ -330,6 +343,8 @@ def run_through_gold(inputs: Inputs, root: str) -> DataFrame:
 def validation_suite(refresh: Refresh, wh: Warehouse) -> DataFrame:
     """Run every check over the written tables, store the results and the verdict, return it."""
     results = quality.all_check_results(wh)
+    refresh._write_run("lease_overlaps", quality.overlapping_leases(wh))
+    refresh._write_run("score_offenders", quality.out_of_range_scores(wh))
     refresh._write_run("check_results", results)
     stored = refresh.current("audit", "check_results")
     verdict = quality.validation_verdict(stored, wh.as_of)

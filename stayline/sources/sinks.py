@@ -36,15 +36,30 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the whole table at ``path``."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        gathered(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
+
+
+def gathered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows of one partition brought together, so that few tasks write files to it; large ones stay split."""
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
+
+
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace the table at ``path`` and read it back, without the partition columns.
+
+    The known schema is used, as a partitioned table without rows has no
+    file that tells it.
+    """
+    overwrite(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).drop(*(partition_by or ()))
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions stay untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (gathered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 

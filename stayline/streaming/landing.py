@@ -1,78 +1,55 @@
 """Land export rows continuously as deliveries arrive.
 
-Deliveries arrive as Parquet files in a landing folder (any of the source
-tables; only the lineage columns are read).  A streaming aggregate counts
-rows per (source_file, ingested_at); each micro-batch's updated counts are
-merged into a versioned result table in which every file keeps only its
-latest delivery.  The aggregate's state and the stream's progress live in
-the checkpoint folder, and a batch is written as its own version keyed by
-the batch id, so a restart neither drops nor double-counts a delivery.
+Each source table has a stream over its landing folder.  A micro-batch
+replaces the rows of the files that it delivers, one partition a file, and
+leaves all others alone, so the work follows what arrives.  The stream keeps
+no state but its progress, and a batch that runs twice writes the same rows.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from stayline.config import INGESTED_AT, SOURCE_FILE
 from stayline.functions.dates import table_of_file
-from stayline.operators.dedupe import latest_per_key
 from stayline.sources import sinks
 
-BATCH = "batch"
-RESULT_COLUMNS = ("table_name", SOURCE_FILE, INGESTED_AT, "row_count")
-
-
-def delivery_counts(rows: DataFrame) -> DataFrame:
-    """Running row counts per delivery of a stream of export rows."""
-    return rows.groupBy(SOURCE_FILE, INGESTED_AT).agg(F.count(F.lit(1)).alias("row_count"))
-
+FILE_KEY = "file_key"
 
-def merge_latest(previous: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Per source file keep its latest delivery; a delivery's newer count replaces its older one."""
-    fresh = updates.select(
-        table_of_file(SOURCE_FILE).alias("table_name"), SOURCE_FILE, INGESTED_AT,
-        F.col("row_count").cast("long").alias("row_count"), F.lit(1).alias("__newer"))
-    if previous is not None:
-        fresh = previous.select(*RESULT_COLUMNS, F.lit(0).alias("__newer")).unionByName(fresh)
-    latest = latest_per_key(fresh, [SOURCE_FILE], [INGESTED_AT, "__newer"])
-    return latest.select(*RESULT_COLUMNS)
 
+def newest_deliveries(rows: DataFrame, landed: DataFrame | None) -> DataFrame:
+    """Rows of each file's latest delivery, without files of which a later one has landed."""
+    latest = rows.groupBy(SOURCE_FILE).agg(F.max(INGESTED_AT).alias(INGESTED_AT))
+    if landed is not None:
+        later = landed.groupBy(SOURCE_FILE).agg(F.max(INGESTED_AT).alias("landed_at"))
+        latest = latest.join(later, SOURCE_FILE, "left").where(
+            F.col("landed_at").isNull() | (F.col("landed_at") <= F.col(INGESTED_AT))).drop("landed_at")
+    return rows.join(latest, [SOURCE_FILE, INGESTED_AT], "left_semi")
 
-def landing_result(spark: SparkSession, output_dir: str) -> DataFrame | None:
-    """The current landing state: the latest committed batch version."""
-    return sinks.latest_version(spark, output_dir, BATCH)
 
+def start_landing(spark: SparkSession, landing: str, checkpoint: str, output: str, schema: StructType,
+                  max_files_per_batch: int = 1000, available_now: bool = True) -> StreamingQuery:
+    """Start one source table's stream from the Parquet files in ``landing`` to ``output``.
 
-def start_landing(spark: SparkSession, landing_glob: str, checkpoint_dir: str, output_dir: str,
-                  ingested_type: str = "timestamp_ntz", max_files_per_batch: int = 1,
-                  available_now: bool = True) -> StreamingQuery:
-    """Start the landing stream over the files matching ``landing_glob``.
-
-    With ``available_now`` the stream consumes what is present and stops;
-    otherwise it keeps polling for new deliveries.
+    A delivery is one file, and deliveries may arrive in any order.  With
+    ``available_now`` the stream takes what is there and stops; otherwise it
+    keeps looking for new files.
     """
-    rows = (spark.readStream.schema(f"{SOURCE_FILE} string, {INGESTED_AT} {ingested_type}")
-            .option("maxFilesPerTrigger", max_files_per_batch)
-            .parquet(landing_glob))
+    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch).parquet(landing)
 
-    def merge_batch(updates: DataFrame, batch_id: int) -> None:
-        previous = sinks.read_if_exists(spark, output_dir)
-        if previous is not None:
-            previous = previous.where(F.col(BATCH) < batch_id)
-            newest = previous.agg(F.max(BATCH).alias("__b"))
-            previous = previous.join(F.broadcast(newest), F.col(BATCH) == F.col("__b"),
-                                     "left_semi").drop(BATCH)
-        merged = merge_latest(previous, updates)
-        sinks.overwrite_partitions(merged.withColumn(BATCH, F.lit(batch_id).cast("long")),
-                                   output_dir, [BATCH])
+    def land(batch: DataFrame, batch_id: int) -> None:
+        newest = newest_deliveries(batch, sinks.read_if_exists(batch.sparkSession, output))
+        sinks.overwrite_partitions(newest.withColumn(FILE_KEY, F.sha2(F.col(SOURCE_FILE), 256)), output, [FILE_KEY])
 
-    writer = (delivery_counts(rows).writeStream.outputMode("update")
-              .option("checkpointLocation", os.path.join(checkpoint_dir, "progress"))
-              .foreachBatch(merge_batch))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="10 seconds")
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def landed_deliveries(landed: DataFrame) -> DataFrame:
+    """Each landed file's table, time of delivery and number of rows."""
+    return landed.groupBy(SOURCE_FILE, INGESTED_AT).agg(F.count(F.lit(1)).alias("row_count")).select(
+        table_of_file(SOURCE_FILE).alias("table_name"), SOURCE_FILE, INGESTED_AT, "row_count")
