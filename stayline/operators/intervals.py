@@ -70,6 +70,53 @@ def expand_with_versions(stays: DataFrame, versions: DataFrame, entity: str, sta
     return days.drop("__stop", "__versions", "__v")
 
 
+def clip_intervals(df: DataFrame, first: str, last: str, start=None, end=None) -> DataFrame:
+    """Intervals cut to the inclusive dates ``start`` and ``end``; those outside are dropped."""
+    if start is not None:
+        df = df.withColumn(first, F.greatest(F.col(first), F.lit(start).cast("date")))
+    if end is not None:
+        df = df.withColumn(last, F.least(F.col(last), F.lit(end).cast("date")))
+    return df.where(F.col(first) <= F.col(last))
+
+
+def split_by_month(df: DataFrame, first: str, last: str) -> DataFrame:
+    """One row per ``month`` that an interval touches, with ``first`` and ``last`` inside that month."""
+    months = F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))
+    return df.withColumn("month", F.explode(months)).withColumns({
+        first: F.greatest(F.col(first), F.col("month")),
+        last: F.least(F.col(last), F.last_day("month")),
+    })
+
+
+def total_days(first: str, last: str) -> Column:
+    """Aggregate: the days of all intervals, both ends included."""
+    return F.sum(F.datediff(last, first) + 1).cast("long")
+
+
+def days_per_version(df: DataFrame, versions: DataFrame, entity: str, first: str, last: str,
+                     effective: str, end: str, carried: str) -> DataFrame:
+    """Intervals split by ``carried`` of the entity's version on each day, as numbers of ``days``.
+
+    An entity's versions must not overlap.  Days that none covers are counted
+    under NULL.  The overlaps are computed from the dates, so the work grows
+    with intervals and versions and not with days.
+    """
+    packed = versions_by_entity(versions.where(F.col(effective).isNotNull()), entity, effective, end, [carried])
+
+    def overlap(version: Column) -> Column:
+        upto = F.least(F.col(last), F.date_sub(version["end"], 1))  # an open end is NULL and is skipped
+        days = F.datediff(upto, F.greatest(F.col(first), version["eff"])) + 1
+        return F.struct(version[carried].alias(carried), F.greatest(F.lit(0), days).alias("days"))
+
+    covered = df.join(packed, entity, "left").withColumn(
+        "__parts", F.coalesce(F.transform("__versions", overlap), F.array()))
+    rest = F.datediff(last, first) + 1 - F.aggregate("__parts", F.lit(0), lambda n, part: n + part["days"])
+    uncovered = F.struct(F.lit(None).cast(versions.schema[carried].dataType).alias(carried), rest.alias("days"))
+    parts = covered.withColumn("__part", F.explode(F.concat("__parts", F.array(uncovered))))
+    kept = [c for c in df.columns if c not in (first, last)]
+    return parts.where("__part.days > 0").select(*kept, f"__part.{carried}", "__part.days")
+
+
 def overlapping_intervals(df: DataFrame, entity: str, start: str, end: str,
                           tiebreak: str) -> DataFrame:
     """Rows whose start is strictly before the latest end among the entity's earlier rows.

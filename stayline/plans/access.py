@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.functions import rounded_ratio
+from stayline.operators.intervals import clip_intervals, total_days
 from stayline.operators.joins import bounded
 from stayline.plans import metrics
 from stayline.plans.model import Warehouse, census_matches
@@ -102,9 +103,15 @@ def _within(c: Column, start: dt.date | None, end: dt.date | None) -> Column:
     return cond
 
 
-def _window_census(wh: Warehouse) -> DataFrame:
-    """Census rows whose day is a calendar day of the reporting window."""
-    return wh.window_days
+def _window_stays(wh: Warehouse) -> DataFrame:
+    """Stays cut to the reporting window."""
+    return clip_intervals(wh.stays, "first_day", "last_day", *wh.window)
+
+
+def _scoped_stays(stays: DataFrame, wh: Warehouse, community_ids: Sequence[str] | None,
+                  start: dt.date | None, end: dt.date | None) -> DataFrame:
+    """Stays of the communities in scope, cut to the requested dates."""
+    return clip_intervals(apply_scope_filter(stays, wh, community_ids), "first_day", "last_day", start, end)
 
 
 def _month_days(wh: Warehouse) -> DataFrame:
@@ -115,10 +122,8 @@ def _month_days(wh: Warehouse) -> DataFrame:
 def occupancy_scoped(wh: Warehouse, community_ids: Sequence[str] | None = None,
                      start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Monthly occupancy for a scope and optional inclusive dates; whole-month unit-days."""
-    census = apply_scope_filter(_window_census(wh), wh, community_ids)
-    census = census.where(_within(F.col("date"), start, end))
-    occupied = census.groupBy("community_key", F.trunc("date", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("occupied_resident_days"))
+    stays = _scoped_stays(_window_stays(wh), wh, community_ids, start, end)
+    occupied = metrics.monthly_resident_days(stays).withColumnRenamed("resident_days", "occupied_resident_days")
     out = (occupied.join(metrics.unit_counts(wh), "community_key")
            .join(F.broadcast(_month_days(wh)), "month")
            .join(wh.community_lookup, "community_key"))
@@ -156,9 +161,8 @@ def moveout_reasons_scoped(wh: Warehouse, community_ids: Sequence[str] | None =
 def incidents_summary(wh: Warehouse, community_ids: Sequence[str] | None = None,
                       start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Incidents per 100 resident-days per community; scope and dates bound both sides."""
-    census = apply_scope_filter(wh.fact_resident_day, wh, community_ids).where(
-        _within(F.col("date"), start, end))
-    days = census.groupBy("community_key").agg(F.count(F.lit(1)).alias("resident_days"))
+    days = _scoped_stays(wh.stays, wh, community_ids, start, end).groupBy("community_key").agg(
+        total_days("first_day", "last_day").alias("resident_days"))
     matched = census_matches(
         wh.fact_incident.where(F.col("resident_key").isNotNull()), wh, "resident_key",
         "incident_date")
@@ -182,9 +186,8 @@ def labor_cost_scoped(wh: Warehouse, community_ids: Sequence[str] | None = None,
     """Monthly labor cost per resident-day with scope and dates applied to both facts."""
     labor = apply_scope_filter(wh.fact_labor, wh, community_ids).where(
         _within(F.col("shift_date"), start, end))
-    census = apply_scope_filter(wh.fact_resident_day, wh, community_ids).where(
-        _within(F.col("date"), start, end))
-    return metrics.labor_cost_per_resident_day(wh, labor, census)
+    stays = _scoped_stays(wh.stays, wh, community_ids, start, end)
+    return metrics.labor_cost_per_resident_day(wh, labor, stays)
 
 
 def reviews_summary(wh: Warehouse, community_ids: Sequence[str] | None = None,
@@ -210,8 +213,8 @@ def reviews_summary(wh: Warehouse, community_ids: Sequence[str] | None = None,
 def scoped_occupancy_by_request(wh: Warehouse, requests: DataFrame) -> DataFrame:
     """Occupancy for every stored access request, each under its own scope and dates.
 
-    Per community the window's daily census counts become running totals
-    once; a request's resident-days in a month are the difference of two
+    Per community the arrivals and departures of the window become daily
+    counts and these running totals, once; a request's resident-days in a month are the difference of two
     running totals, fetched by exact-key joins.  The work grows with
     requests x communities x months, never with census rows per request.
     """
@@ -233,12 +236,17 @@ def scoped_occupancy_by_request(wh: Warehouse, requests: DataFrame) -> DataFrame
     hi = F.least(F.last_day("month"), F.coalesce(F.col("end_date"), F.last_day("month")))
     pairs = pairs.withColumns({"__lo": lo, "__hi": hi}).where(F.col("__lo") <= F.col("__hi"))
 
-    daily = _window_census(wh).groupBy("community_key", "date").agg(F.count(F.lit(1)).alias("__n"))
+    # A stay adds one resident on its first day and takes one away on the day after its last.
+    changes = _window_stays(wh).select("community_key", F.inline(F.array(
+        F.struct(F.col("first_day").alias("date"), F.lit(1).alias("change")),
+        F.struct(F.date_add("last_day", 1).alias("date"), F.lit(-1).alias("change")),
+    ))).groupBy("community_key", "date").agg(F.sum("change").alias("change"))
     calendar = communities.select(
         "community_key", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))
-    running = calendar.join(daily, ["community_key", "date"], "left").withColumn(
-        "__cum", F.sum(F.coalesce("__n", F.lit(0))).over(
-            Window.partitionBy("community_key").orderBy("date")))
+    by_day = Window.partitionBy("community_key").orderBy("date")
+    running = (calendar.join(changes, ["community_key", "date"], "left")
+               .withColumn("__n", F.sum(F.coalesce("change", F.lit(0))).over(by_day))
+               .withColumn("__cum", F.sum("__n").over(by_day)))
     at_hi = running.select("community_key", F.col("date").alias("__hi"),
                            F.col("__cum").alias("__c_hi"))
     before_lo = running.select("community_key", F.date_add("date", 1).alias("__lo"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stayline.functions import rounded_ratio
 from stayline.operators.dedupe import latest_per_key
+from stayline.operators.intervals import clip_intervals, split_by_month, total_days
 from stayline.plans.model import Warehouse, census_matches
 
 
@@ -28,16 +29,23 @@ def unit_counts(wh: Warehouse) -> DataFrame:
     return wh.dim_unit.groupBy("community_key").agg(F.count(F.lit(1)).alias("total_units"))
 
 
+def monthly_resident_days(stays: DataFrame) -> DataFrame:
+    """Resident-days per community and month, from the stays' dates."""
+    return split_by_month(stays, "first_day", "last_day").groupBy("community_key", "month").agg(
+        total_days("first_day", "last_day").alias("resident_days"))
+
+
 def monthly_occupancy(wh: Warehouse) -> DataFrame:
     """Resident-days over unit-days per community and month of the window.
 
     Days of a month count only between the census's first and last day, so
     a partial first or last month is not diluted.
     """
-    occupied = wh.window_days.groupBy("community_key", _month("date").alias("month")).agg(
-        F.count(F.lit(1)).alias("occupied_resident_days"))
+    occupied = monthly_resident_days(clip_intervals(wh.stays, "first_day", "last_day", *wh.window)
+                                     ).withColumnRenamed("resident_days", "occupied_resident_days")
+    bounds = wh.stays.agg(F.min("first_day").alias("lo"), F.max("last_day").alias("hi"))
     days = (
-        wh.dim_date.join(F.broadcast(wh.census_bounds), F.col("date").between(F.col("lo"), F.col("hi")))
+        wh.dim_date.join(F.broadcast(bounds), F.col("date").between(F.col("lo"), F.col("hi")))
         .groupBy(_month("date").alias("month"))
         .agg(F.count(F.lit(1)).alias("days_in_month"))
     )
@@ -102,15 +110,13 @@ def top_moveout_reasons(wh: Warehouse) -> DataFrame:
 
 
 def labor_cost_per_resident_day(wh: Warehouse, labor: DataFrame | None = None,
-                                census: DataFrame | None = None) -> DataFrame:
+                                stays: DataFrame | None = None) -> DataFrame:
     """Monthly labor cost over resident-days per community, months present in both."""
     labor = wh.fact_labor if labor is None else labor
-    census = wh.fact_resident_day if census is None else census
     cost = labor.where(F.col("shift_date").isNotNull()).groupBy(
         "community_key", _month("shift_date").alias("month")
     ).agg(F.sum("labor_cost").cast("decimal(38,8)").alias("total_labor_cost"))
-    days = census.groupBy("community_key", _month("date").alias("month")).agg(
-        F.count(F.lit(1)).alias("resident_days"))
+    days = monthly_resident_days(wh.stays if stays is None else stays)
     out = cost.join(days, ["community_key", "month"]).join(_communities(wh), "community_key")
     return out.select(
         "community_id", "month", "total_labor_cost",
@@ -121,8 +127,8 @@ def labor_cost_per_resident_day(wh: Warehouse, labor: DataFrame | None = None,
 
 def incident_rate_by_care_level(wh: Warehouse) -> DataFrame:
     """Incidents per 100 resident-days by community and the care level held that day."""
-    days = wh.resident_days.groupBy("community_key", "care_level").agg(
-        F.count(F.lit(1)).alias("resident_days"))
+    days = wh.days_by_care_level(wh.stays).groupBy("community_key", "care_level").agg(
+        F.sum("days").alias("resident_days"))
     matched = census_matches(
         wh.fact_incident.where(F.col("resident_key").isNotNull()), wh, "resident_key",
         "incident_date")
@@ -182,8 +188,9 @@ def acuity_increase_alerts(wh: Warehouse) -> DataFrame:
 
 def census_by_care_level_month(wh: Warehouse) -> DataFrame:
     """Resident-days of the reporting window per community, month and care level on the day."""
-    days = wh.window_days.groupBy("community_key", _month("date").alias("month"), "care_level").agg(
-        F.count(F.lit(1)).cast("long").alias("resident_days"))
+    months = split_by_month(clip_intervals(wh.stays, "first_day", "last_day", *wh.window), "first_day", "last_day")
+    days = wh.days_by_care_level(months).groupBy("community_key", "month", "care_level").agg(
+        F.sum("days").cast("long").alias("resident_days"))
     return days.join(_communities(wh), "community_key").select(
         "community_id", "month", "care_level", "resident_days")
 

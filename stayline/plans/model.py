@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from stayline import config as cfg
 from stayline.functions.dates import period_start_sql
 from stayline.operators.dedupe import latest_per_key
-from stayline.operators.intervals import expand_with_versions, stay_stop
+from stayline.operators.intervals import (
+    days_per_version,
+    expand_with_versions,
+    pick_version,
+    stay_stop,
+    valid_stays,
+    versions_by_entity,
+)
 from stayline.operators.joins import lookup
 from stayline.operators.keys import with_dense_key
 from stayline.plans import cleaning
@@ -270,34 +277,25 @@ class Warehouse:
     @cached_property
     def resident_days(self) -> DataFrame:
         """Each resident-day of every valid stay with the care-level version valid that day."""
-        return self._expanded_stays(None, None)
-
-    @cached_property
-    def window_days(self) -> DataFrame:
-        """The resident-days inside the reporting window; stays are clipped before they are expanded."""
-        return self._expanded_stays(*self.window).drop("admit_date", "discharge_date")
-
-    @cached_property
-    def census_bounds(self) -> DataFrame:
-        """One row: the first and last day (lo, hi) that the census holds."""
-        stop = stay_stop(F.col("discharge_date"), self.as_of)
-        return self.dim_resident.where(F.col("admit_date") <= stop).agg(
-            F.min("admit_date").alias("lo"), F.max(stop).alias("hi"))
-
-    def _expanded_stays(self, start: dt.date | None, end: dt.date | None) -> DataFrame:
         stays = self.dim_resident.select("resident_id", "resident_key", "community_key",
                                          "admit_date", "discharge_date")
-        stop = stay_stop(F.col("discharge_date"), self.as_of)
-        if start is not None:
-            stays = stays.where((F.col("admit_date") <= F.lit(end)) & (F.col("admit_date") <= stop)
-                                & (stop >= F.lit(start)))
-            stays = stays.withColumn("admit_date", F.greatest("admit_date", F.lit(start)))
-            stop = F.least(stop, F.lit(end))
         versions = self.care_level_versions.select(
             "resident_id", "effective_date", "end_date", "resident_care_level_key", "care_level")
         return expand_with_versions(
-            stays, versions, "resident_id", "admit_date", stop, "effective_date", "end_date",
-            ["resident_care_level_key", "care_level"])
+            stays, versions, "resident_id", "admit_date", stay_stop(F.col("discharge_date"), self.as_of),
+            "effective_date", "end_date", ["resident_care_level_key", "care_level"])
+
+    @cached_property
+    def stays(self) -> DataFrame:
+        """Valid stays with their first and last day: the census as intervals, from which reports count days."""
+        stays = valid_stays(self.dim_resident, "admit_date", stay_stop(F.col("discharge_date"), self.as_of))
+        return stays.select("resident_id", "community_key", F.col("admit_date").alias("first_day"),
+                            F.col("__stop").alias("last_day"))
+
+    def days_by_care_level(self, stays: DataFrame) -> DataFrame:
+        """``stays`` split by the care level held, with the number of ``days`` in place of the dates."""
+        return days_per_version(stays, self.care_level_versions, "resident_id", "first_day", "last_day",
+                                "effective_date", "end_date", "care_level")
 
     @cached_property
     def fact_resident_day(self) -> DataFrame:
@@ -362,8 +360,6 @@ def census_matches(events: DataFrame, wh: Warehouse, resident_key: str, day: str
     resident_care_level_key and care_level of the matched census row; events
     outside every stay are dropped.
     """
-    from stayline.operators.intervals import pick_version, valid_stays, versions_by_entity
-
     stays = valid_stays(
         wh.dim_resident.select(F.col("resident_key").alias("__rk"), "resident_id",
                                F.col("community_key").alias("__census_community"),

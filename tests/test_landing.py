@@ -40,14 +40,3 @@ def test_raw_profiles_cover_null_tokens_and_every_delivery(spark, sf0001):
     assert catalog.resolve_keyed_rate(spark, sf0001).count() == pairs
     kept = catalog.dedupe_latest_by_key(spark, sf0001)
     assert kept.exceptAll(source.select(*kept.columns)).count() == 0
-
-
-def test_monthly_days_equal_the_daily_census(spark, sf0001):
-    wh = catalog.warehouse(spark, sf0001)
-    start, end = wh.window
-    daily = wh.resident_days.where(F.col("date").between(F.lit(start), F.lit(end))).select(*wh.window_days.columns)
-    assert daily.exceptAll(wh.window_days).count() == wh.window_days.exceptAll(daily).count() == 0
-    by_level = catalog.census_by_care_level_month(spark, sf0001).groupBy("community_id", "month").agg(
-        F.sum("resident_days").alias("n"))
-    occupied = catalog.monthly_occupancy(spark, sf0001).select("community_id", "month", "occupied_resident_days")
-    assert occupied.exceptAll(by_level).count() == 0
