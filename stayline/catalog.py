@@ -22,9 +22,9 @@ from stayline.sources import manifest, sinks
 from stayline.sources.tables import Inputs, current_rows
 
 
-def warehouse(spark: SparkSession, folder: str) -> Warehouse:
+def warehouse(spark: SparkSession, folder: str, **options) -> Warehouse:
     """The lazily built warehouse over the tables in ``folder``."""
-    return Warehouse(Inputs(spark, folder))
+    return Warehouse(Inputs(spark, folder), **options)
 
 
 # -- delivery metadata ---------------------------------------------------
@@ -53,7 +53,7 @@ def ingest_ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def _clean(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Write a source's clean rows and its rejects; return the clean rows."""
-    wh = warehouse(spark, folder)
+    wh = warehouse(spark, folder, store_sources=(table,))
     cleaned = wh.cleaned(table)
     wh.store(f"{table}_rejects", cleaned.rejects)
     return wh.store(table, cleaned.clean)
@@ -261,17 +261,17 @@ def scoped_occupancy_by_request(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- quality checks -------------------------------------------------------------
 
-def _check(name):
+def _check(name, **options):
     def run(spark: SparkSession, folder: str) -> DataFrame:
         from stayline.plans import quality
 
-        return getattr(quality, name)(warehouse(spark, folder))
+        return getattr(quality, name)(warehouse(spark, folder, **options))
     run.__name__ = name
     run.__doc__ = f"The {name.replace('_', ' ')} result rows over the whole warehouse."
     return run
 
 
-check_row_counts = _check("check_row_counts")
+check_row_counts = _check("check_row_counts", store_sources=cfg.SOURCE_TABLES)
 check_sum_reconciliation = _check("check_sum_reconciliation")
 check_resident_days = _check("check_resident_days")
 check_interval_overlap = _check("check_interval_overlap")
@@ -303,7 +303,7 @@ def revised_file_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def layer_row_stats(spark: SparkSession, folder: str) -> DataFrame:
     from stayline.plans import audit
 
-    wh = warehouse(spark, folder)
+    wh = warehouse(spark, folder, store_sources=cfg.SOURCE_TABLES)
     return wh.store("layer_stats", audit.layer_row_stats(wh, file_change_detection(spark, folder)))
 
 

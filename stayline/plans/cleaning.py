@@ -3,12 +3,15 @@
 Every cleaner takes the landed rows of one source (see
 ``stayline.sources.tables.landed_rows``) and returns a ``Cleaned`` result:
 the clean table, its rejects (with ``reject_reason``) and the intermediate
-frames whose sizes the audit records need.
+frames whose sizes the audit records need.  Clean rows, rejects and counts all
+start from the deduplicated rows; ``keep`` may store these, so that a source
+is deduplicated once however many results read it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -32,6 +35,12 @@ from stayline.operators.quarantine import (
     with_known_community,
 )
 
+Keep = Callable[[DataFrame], DataFrame]
+
+
+def as_is(df: DataFrame) -> DataFrame:
+    return df
+
 
 @dataclass
 class Cleaned:
@@ -93,7 +102,8 @@ def _null_bad_fields(df: DataFrame) -> DataFrame:
     })
 
 
-def clean_residents(landed: DataFrame, communities: DataFrame, as_of: dt.date) -> Cleaned:
+def clean_residents(landed: DataFrame, communities: DataFrame, as_of: dt.date,
+                    keep: Keep = as_is) -> Cleaned:
     """Type, deduplicate and quarantine resident snapshots.
 
     Bad acuity (NULL or outside 1-10) and discharges after ``as_of`` are
@@ -102,7 +112,7 @@ def clean_residents(landed: DataFrame, communities: DataFrame, as_of: dt.date) -
     matching reason: acuity, then future discharge, then community.
     """
     typed = typed_residents(landed)
-    deduped = dedupe_latest_by_key(typed, RESIDENT_KEY)
+    deduped = keep(dedupe_latest_by_key(typed, RESIDENT_KEY))
     flagged = with_known_community(_resident_field_rules(deduped, as_of), communities)
     columns = list(typed.columns)
     rules = [
@@ -132,9 +142,9 @@ def _community_split(df: DataFrame, communities: DataFrame, extra_rules=()) -> t
     return clean.select(*columns), rejects.select(*columns, REJECT_REASON)
 
 
-def clean_incidents(landed: DataFrame, communities: DataFrame) -> Cleaned:
+def clean_incidents(landed: DataFrame, communities: DataFrame, keep: Keep = as_is) -> Cleaned:
     """One row per incident_id (latest delivery); typed date and whole-number severity."""
-    deduped = dedupe_latest_by_key(landed, ["incident_id"])
+    deduped = keep(dedupe_latest_by_key(landed, ["incident_id"]))
     typed = _parse_dates(deduped, ["incident_date"]).withColumn(
         "severity", whole_number_of("severity"))
     clean, rejects = _community_split(typed, communities)
@@ -145,38 +155,38 @@ def _empty_rejects(df: DataFrame) -> DataFrame:
     return df.withColumn(REJECT_REASON, F.lit(None).cast("string")).limit(0)
 
 
-def clean_care_history(landed: DataFrame) -> Cleaned:
+def clean_care_history(landed: DataFrame, keep: Keep = as_is) -> Cleaned:
     """Typed care-level change events, one per (resident_id, change_date, new_level)."""
     typed = _parse_dates(landed, ["change_date"]).withColumns({
         "previous_level": care_level_code("previous_level"),
         "new_level": care_level_code("new_level"),
     })
     key = ("resident_id", "change_date", "new_level")
-    deduped = dedupe_latest_by_key(typed, key)
+    deduped = keep(dedupe_latest_by_key(typed, key))
     return Cleaned(deduped, _empty_rejects(deduped), landed, deduped, keyed=typed, key=key)
 
 
-def clean_units(landed: DataFrame, communities: DataFrame) -> Cleaned:
+def clean_units(landed: DataFrame, communities: DataFrame, keep: Keep = as_is) -> Cleaned:
     """Typed unit snapshots, one per (unit_id, snapshot_date)."""
     typed = _parse_dates(landed, ["snapshot_date"]).withColumn(
         "monthly_rent", parse_decimal("monthly_rent"))
-    deduped = dedupe_latest_by_key(typed, ["unit_id", "snapshot_date"])
+    deduped = keep(dedupe_latest_by_key(typed, ["unit_id", "snapshot_date"]))
     clean, rejects = _community_split(deduped, communities)
     return Cleaned(clean, rejects, landed, deduped, keyed=typed, key=("unit_id", "snapshot_date"))
 
 
-def clean_leases(landed: DataFrame, communities: DataFrame) -> Cleaned:
+def clean_leases(landed: DataFrame, communities: DataFrame, keep: Keep = as_is) -> Cleaned:
     """One row per lease_id (latest delivery) with typed dates and rate."""
-    deduped = dedupe_latest_by_key(landed, ["lease_id"])
+    deduped = keep(dedupe_latest_by_key(landed, ["lease_id"]))
     typed = _parse_dates(deduped, ["move_in_date", "move_out_date"]).withColumn(
         "monthly_rate", parse_decimal("monthly_rate"))
     clean, rejects = _community_split(typed, communities)
     return Cleaned(clean, rejects, landed, deduped, keyed=landed, key=("lease_id",))
 
 
-def clean_shifts(landed: DataFrame, communities: DataFrame) -> Cleaned:
+def clean_shifts(landed: DataFrame, communities: DataFrame, keep: Keep = as_is) -> Cleaned:
     """One row per shift_id with typed date and hours and the rate resolved for its role."""
-    deduped = dedupe_latest_by_key(landed, ["shift_id"])
+    deduped = keep(dedupe_latest_by_key(landed, ["shift_id"]))
     typed = _parse_dates(deduped, ["shift_date"]).withColumns({
         "hours_worked": parse_decimal("hours_worked"),
         "hourly_rate": keyed_rate("hourly_rate", "role"),
@@ -186,9 +196,9 @@ def clean_shifts(landed: DataFrame, communities: DataFrame) -> Cleaned:
     return Cleaned(clean, rejects, landed, deduped, keyed=landed, key=("shift_id",))
 
 
-def clean_reviews(landed: DataFrame, communities: DataFrame) -> Cleaned:
+def clean_reviews(landed: DataFrame, communities: DataFrame, keep: Keep = as_is) -> Cleaned:
     """One row per review_id with typed dates and whole-number rating; texts untouched."""
-    deduped = dedupe_latest_by_key(landed, ["review_id"])
+    deduped = keep(dedupe_latest_by_key(landed, ["review_id"]))
     typed = _parse_dates(deduped, ["review_date", "responded_at"]).withColumn(
         "rating", whole_number_of("rating"))
     clean, rejects = _community_split(typed, communities)
@@ -204,13 +214,13 @@ def lead_collisions(landed: DataFrame) -> DataFrame:
     ).where(F.col("row_count") > 1)
 
 
-def clean_leads(landed: DataFrame, communities: DataFrame) -> Cleaned:
+def clean_leads(landed: DataFrame, communities: DataFrame, keep: Keep = as_is) -> Cleaned:
     """Reject every row of a reused lead id, type funnel dates, quarantine unknown communities."""
     dates = ["created_date", "tour_date", "deposit_date", "move_in_date"]
     reused = repeated_keys(landed, "lead_id").select("lead_id", F.lit(True).alias("__reused"))
     tagged = landed.join(reused, "lead_id", "left").select(
         *landed.columns, F.coalesce("__reused", F.lit(False)).alias("__reused"))
-    typed = _parse_dates(tagged, dates)
+    typed = keep(_parse_dates(tagged, dates))
     columns = list(landed.columns)
     collided = typed.where(F.col("__reused")).select(
         *columns, F.lit(cfg.REASON_LEAD_COLLISION).alias(REJECT_REASON))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Collection
 from dataclasses import replace
 from functools import cached_property
 
@@ -47,10 +48,12 @@ class Warehouse:
     """All derived tables of one build over one set of inputs."""
 
     def __init__(self, inputs: Inputs, window: tuple[dt.date, dt.date] | None = None,
-                 workdir: str | None = None):
+                 workdir: str | None = None, store_sources: Collection[str] = ("shifts",)):
+        """``store_sources``: sources that several results read, whose deduplicated rows are written once."""
         self.inputs = inputs
         self.spark = inputs.spark
         self._window = window
+        self._store_sources = store_sources
         self._landed: dict[str, DataFrame] = {}
         self.workdir = workdir or run_folder(self.spark, "build")
 
@@ -97,13 +100,19 @@ class Warehouse:
             self._landed[table] = landed_rows(self.inputs.table(table), table)
         return self._landed[table]
 
+    def _keep(self, table: str) -> cleaning.Keep:
+        if table in self._store_sources:
+            return lambda df: self.store(os.path.join("deduplicated", table), df)
+        return cleaning.as_is
+
     @cached_property
     def communities(self) -> DataFrame:
         return self.inputs.communities
 
     @cached_property
     def residents(self) -> cleaning.Cleaned:
-        return cleaning.clean_residents(self.landed("resident_snapshots"), self.communities, self.as_of)
+        return cleaning.clean_residents(self.landed("resident_snapshots"), self.communities, self.as_of,
+                                        self._keep("resident_snapshots"))
 
     @cached_property
     def resident_history(self) -> DataFrame:
@@ -112,31 +121,32 @@ class Warehouse:
 
     @cached_property
     def care_history(self) -> cleaning.Cleaned:
-        return cleaning.clean_care_history(self.landed("care_changes"))
+        return cleaning.clean_care_history(self.landed("care_changes"), self._keep("care_changes"))
 
     @cached_property
     def incidents(self) -> cleaning.Cleaned:
-        return cleaning.clean_incidents(self.landed("incident_reports"), self.communities)
+        return cleaning.clean_incidents(self.landed("incident_reports"), self.communities,
+                                        self._keep("incident_reports"))
 
     @cached_property
     def units(self) -> cleaning.Cleaned:
-        return cleaning.clean_units(self.landed("unit_snapshots"), self.communities)
+        return cleaning.clean_units(self.landed("unit_snapshots"), self.communities, self._keep("unit_snapshots"))
 
     @cached_property
     def leases(self) -> cleaning.Cleaned:
-        return cleaning.clean_leases(self.landed("leases"), self.communities)
+        return cleaning.clean_leases(self.landed("leases"), self.communities, self._keep("leases"))
 
     @cached_property
     def shifts(self) -> cleaning.Cleaned:
-        return cleaning.clean_shifts(self.landed("shifts"), self.communities)
+        return cleaning.clean_shifts(self.landed("shifts"), self.communities, self._keep("shifts"))
 
     @cached_property
     def reviews(self) -> cleaning.Cleaned:
-        return cleaning.clean_reviews(self.landed("reviews"), self.communities)
+        return cleaning.clean_reviews(self.landed("reviews"), self.communities, self._keep("reviews"))
 
     @cached_property
     def leads(self) -> cleaning.Cleaned:
-        return cleaning.clean_leads(self.landed("leads"), self.communities)
+        return cleaning.clean_leads(self.landed("leads"), self.communities, self._keep("leads"))
 
     def cleaned(self, table: str) -> cleaning.Cleaned:
         return getattr(self, CLEANED_ATTR[table])

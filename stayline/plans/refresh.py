@@ -189,7 +189,7 @@ class Refresh:
 
     def build_silver(self) -> Warehouse:
         """Write every cleaned table, its rejects and the resident history; pin them for gold."""
-        wh = Warehouse(self.raw_inputs(), window=self.window)
+        wh = Warehouse(self.raw_inputs(), window=self.window, store_sources=cfg.SOURCE_TABLES)
         for t in cfg.SOURCE_TABLES:
             c = wh.cleaned(t)
             clean = self._write("silver", t, c.clean)
@@ -316,7 +316,7 @@ def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
             rows = spark.createDataFrame([], ", ".join(f"{c} string" for c in columns) + f", {cfg.INGESTED_AT} timestamp")
         raw.override(t, rows.drop(FILE_KEY))
     window = gold["dim_date"].agg(F.min("date"), F.max("date")).first()
-    wh = Warehouse(raw, window=tuple(window))
+    wh = Warehouse(raw, window=tuple(window), store_sources=())
     for t in cfg.SOURCE_TABLES:
         wh.provide_cleaned(t, *(spark.read.parquet(sinks.table_path(root, "silver", n)) for n in (t, f"{t}_rejects")))
     wh.provide(resident_history=spark.read.parquet(sinks.table_path(root, "silver", "resident_history")),
