@@ -114,6 +114,53 @@ def similar_by_signature(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     return both.mapInArrow(keep, "a long, b long")
 
 
+def similar_in_bucket(ids: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int]]:
+    """Links (a, b) that connect all members whose signatures agree well enough, fewer than there are members."""
+    rest, columns, links = np.arange(1, len(ids)), np.ascontiguousarray(sketches[1:].T), []
+    queue = [0]
+    while len(rest):
+        if not queue:
+            queue, rest, columns = [rest[0]], rest[1:], columns[:, 1:]
+            continue
+        x = queue.pop()
+        near = (columns == sketches[x][:, None]).sum(axis=0, dtype=np.uint8) >= LEAST_ESTIMATE * SLOTS
+        if near.any():
+            links.extend((int(ids[x]), int(ids[y])) for y in rest[near])
+            queue.extend(rest[near])
+            rest, columns = rest[~near], np.ascontiguousarray(columns[:, ~near])
+    return links
+
+
+def in_blocks(members: DataFrame, group: str, node: str) -> DataFrame:
+    """Rows (node, group, i, j) that bring any two members of a group together in some (group, i, j)."""
+    blocks = members.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    return (members.join(blocks, group)
+            .withColumn("own", F.pmod(F.xxhash64(node), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select(node, group, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+
+
+def similar_beside_pivots(members: DataFrame, found: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Similar pairs (a, b) in the buckets that ``found``, the components so far, leaves in several parts.
+
+    Two documents can be close to each other and far from their bucket's
+    pivot, so there all members are compared with each other.
+    """
+    parts = members.join(found.withColumnRenamed("node", "rep"), "rep", "left").select(
+        "bucket", "rep", F.coalesce("component", "rep").alias("part"))
+    several = parts.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    placed = in_blocks(members.select("bucket", "rep").join(several.select("bucket"), "bucket"), "bucket", "rep")
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def compare(table: pa.Table) -> pa.Table:
+        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, SLOTS)
+        links = similar_in_bucket(table.column("rep").to_numpy(), sketches)
+        return pa.table([[a for a, _ in links], [b for _, b in links]], schema=schema)
+
+    return placed.join(signatures.select("rep", "sketch"), "rep").groupBy("bucket", "i", "j").applyInArrow(
+        compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     width: int = 5, percent: int = 80) -> DataFrame:
     """Every document with its shingle count, its group's smallest id and whether it is kept.
@@ -124,10 +171,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Documents with equal sets are first taken together.  In each band
     bucket all members are paired with one of them, another in every band,
-    so a bucket of n gives n pairs.  Pairs that the signatures find similar
-    enough make up neighbourhoods, in which every link is then confirmed or
-    refuted on the full sets.  A neighbourhood of more than 2,048 documents
-    is compared block by block, each pair of blocks in a task of its own.
+    so a bucket of n gives n pairs.  Where that leaves a bucket in several
+    parts, as a passage that many documents share does, all its members are
+    compared by signature.  Pairs that the signatures find similar enough
+    make up neighbourhoods, in which every link is then confirmed or refuted
+    on the full sets.  Buckets and neighbourhoods of more than 2,048
+    documents are compared block by block, each pair of blocks in a task of
+    its own.
     """
     sets = stored(map_texts(
         docs.where(F.col(id_col).isNotNull()), [F.col(id_col), F.col(text_col)],
@@ -142,17 +192,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "rep", "bucket", F.xxhash64("band").alias("turn"))
     pivots = (buckets.groupBy("bucket", "turn")
               .agg(F.min(F.col("rep").bitwiseXOR(F.col("turn"))).alias("p"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1").select("bucket", F.col("p").bitwiseXOR(F.col("turn")).alias("b")))
-    pairs = (buckets.join(pivots, "bucket").where("rep <> b")
+              .where("n > 1").select("bucket", "n", F.col("p").bitwiseXOR(F.col("turn")).alias("b")))
+    shared = stored(buckets.drop("turn").join(pivots, "bucket"), "shared-buckets")
+    pairs = (shared.where("rep <> b")
              .select(F.greatest("rep", "b").alias("a"), F.least("rep", "b").alias("b")).distinct())
     near = components(similar_by_signature(pairs, distinct))
-
-    blocks = near.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    placed = (near.join(blocks, "component")
-              .withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select(F.col("node").alias(id_col), "component",
-                      F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    beside = similar_beside_pivots(shared.where("n > 2"), near, distinct)  # two members have met already
+    near = components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(beside))
+    placed = in_blocks(near, "component", "node").withColumnRenamed("node", id_col)
     links_schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def confirm(table: pa.Table) -> pa.Table:

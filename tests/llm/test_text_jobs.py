@@ -104,6 +104,21 @@ def test_near_duplicates(docs, none, rows, monkeypatch):
     assert near_dedup.without_near_duplicates(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize("block", [2048, 90])
+def test_near_copies_amid_a_common_passage(spark, monkeypatch, block):
+    rng = random.Random(5)  # invented words; 1,998 longer texts hold the passage that two short ones consist of
+
+    def words(n):
+        return " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+
+    passage = words(60)
+    texts = [f"{passage} {words(55)}" for _ in range(2000)]
+    texts[666], texts[1000] = f"{passage} {words(5)}", f"{passage} {words(5)}"
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=4)
+    assert [(r.doc_id, r.component_id) for r in found.where("NOT kept").collect()] == [(1000, 666)]
+
+
 def test_repeated_passages(docs, none, rows):
     found = by_id(sentence_dedup.remove_repeated_passages(docs))
     assert found[rows[6][0]].n_removed == 0 and found[rows[7][0]].kept_text == ""
