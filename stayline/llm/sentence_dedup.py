@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 import xxhash
 from pyspark.sql import DataFrame
@@ -16,7 +18,7 @@ from stayline.llm.storage import stored
 SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+\s*|$)")
 LONG_SENTENCE = re.compile(r"(?:\s*\S+){1,16}\s*")  # longer ones are cut every 16 words
 RUN_SENTENCES = 3
-RUN_WORDS = 8  # runs with fewer words recur by chance
+RUN_WORDS = 8  # runs with fewer words recur by chance, so they are extended
 
 
 def sentences(text: str) -> list[str]:
@@ -31,23 +33,28 @@ def sentences(text: str) -> list[str]:
     return found
 
 
-def sentence_runs(parts: list[str], length: int, least_words: int) -> list[tuple[int, int]]:
-    """(hash, first sentence) of every run of ``length`` consecutive sentences with enough words.
+def sentence_runs(parts: list[str], length: int, least_words: int) -> list[tuple[int, int, int]]:
+    """(hash, first sentence, end) of the shortest runs of ``length`` sentences or more with enough words.
 
-    White space between words doesn't count.
+    There is one from every sentence on and one up to every sentence, so
+    short sentences at either end of a passage are covered too.  White space
+    between words doesn't count.
     """
     words = [part.split() for part in parts]
-    keys, counts = [" ".join(w).encode() for w in words], list(map(len, words))
-    return [(xxhash.xxh3_64_intdigest(b"\n".join(keys[i:i + length])) - (1 << 63), i)
-            for i in range(len(parts) - length + 1) if sum(counts[i:i + length]) >= least_words]
+    keys, upto = [" ".join(w).encode() for w in words], list(accumulate(map(len, words), initial=0))
+    n = len(parts)
+    runs = {(i, max(i + length, bisect_left(upto, upto[i] + least_words))) for i in range(n)}
+    runs |= {(min(j - length, bisect_right(upto, upto[j] - least_words) - 1), j) for j in range(1, n + 1)}
+    return [(xxhash.xxh3_64_intdigest(b"\n".join(keys[i:j])) - (1 << 63), i, j)
+            for i, j in sorted(runs) if i >= 0 and j <= n]
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              run_sentences: int = RUN_SENTENCES, least_words: int = RUN_WORDS) -> DataFrame:
     """Every document without the sentences that a repeated run covers, its first occurrence excepted.
 
-    Every run of three consecutive sentences with eight words or more is
-    compared over all documents; the first is that of the smallest id, and
+    Runs of three consecutive sentences, or of as many more as make up eight
+    words, are compared over all documents; the first is that of the smallest id, and
     within a document the leftmost.  Returns id_col, n_sentences, n_removed (of them),
     n_removed_words, kept_text and kept_sha256.  Null counts as empty; texts
     too short for a run stay whole, as do rows without an id.
@@ -55,7 +62,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def runs(columns):
         for doc, text in zip(*columns):
             found = sentence_runs(sentences(text or ""), run_sentences, least_words)
-            yield doc, list({run for run, _ in found})
+            yield doc, list({run for run, *_ in found})
 
     spans = stored(map_texts(docs.where(F.col(id_col).isNotNull()), [F.col(id_col), F.col(text_col)],
                              "doc long, runs array<long>", runs), "sentence-runs")
@@ -69,9 +76,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         for doc, repeated, text in zip(*columns):
             parts = sentences(text or "")
             known, drop = set(repeated or ()), [False] * len(parts)
-            for run, start in sentence_runs(parts, run_sentences, least_words) if doc is not None else ():
+            for run, start, end in sentence_runs(parts, run_sentences, least_words) if doc is not None else ():
                 if run in known:
-                    drop[start:start + run_sentences] = [True] * run_sentences
+                    drop[start:end] = [True] * (end - start)
                 known.add(run)
             kept = "".join(p for p, gone in zip(parts, drop) if not gone)
             words = sum(len(p.split()) for p, gone in zip(parts, drop) if gone)

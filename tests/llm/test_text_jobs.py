@@ -128,6 +128,14 @@ def test_repeated_passages(docs, none, rows):
     assert sentence_dedup.remove_repeated_passages(none).count() == 0
 
 
+def test_repeated_passages_of_short_lines(spark):
+    menu = "".join(f"Dish{i}\n" for i in range(30))  # made up
+    texts = ["Monday in the old house.\n" + menu, "What we eat on all other days.\n" + menu + "Come and see us here.\n"]
+    found = by_id(sentence_dedup.remove_repeated_passages(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert found[0].n_removed == 0 and found[1].kept_text == texts[1].replace(menu, "")
+
+
 def test_url_rules(spark):
     rules = [("block", "bad.com", ""), ("allow", "x.bad.com", "/ok"), ("block", "org", "/a/")]
     rules += [("block", f"h{i}.net", f"/{i}") for i in range(300)]
