@@ -16,20 +16,29 @@ from stayline.llm.storage import stored
 
 # A sentence ends at its closing marks or at the end of a line; white space after it belongs to it.
 SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+\s*|$)")
-LONG_SENTENCE = re.compile(r"(?:\s*\S+){1,16}\s*")  # longer ones are cut every 16 words
+WORD = re.compile(r"\s*\S+\s*")
+LONG_SENTENCE = 16  # sentences of more words are cut
+NEIGHBOURS = 3      # before each word whose hash none of so many words on either side undercuts
 RUN_SENTENCES = 3
 RUN_WORDS = 8  # runs with fewer words recur by chance, so they are extended
 
 
+def pieces(words: list[str]) -> list[str]:
+    """A long sentence cut where its words decide, so a passage is cut alike wherever it stands."""
+    ranks = [xxhash.xxh3_64_intdigest(w.strip().encode()) for w in words]
+    cuts = [i for i in range(1, len(words))
+            if ranks[i] == min(ranks[max(0, i - NEIGHBOURS):i + NEIGHBOURS + 1])]
+    return ["".join(words[a:b]) for a, b in zip([0, *cuts], [*cuts, len(words)])]
+
+
 def sentences(text: str) -> list[str]:
-    """The text's sentences in order; joined they give the text."""
+    """The text's sentences in order, long ones in pieces; joined they give the text."""
     found = []
     for part in SENTENCE.findall(text):
-        if part.count(" ") < 16:
-            if part:
-                found.append(part)
-        else:
-            found.extend(LONG_SENTENCE.findall(part) or [part])
+        if len(part) > 2 * LONG_SENTENCE and len(words := WORD.findall(part)) > LONG_SENTENCE:
+            found.extend(pieces(words))
+        elif part:
+            found.append(part)
     return found
 
 

@@ -136,6 +136,15 @@ def test_repeated_passages_of_short_lines(spark):
     assert found[0].n_removed == 0 and found[1].kept_text == texts[1].replace(menu, "")
 
 
+def test_repeated_passages_without_end_marks(spark):
+    words = [f"w{i * i}" for i in range(400)]  # made up; the passage follows lead-ins of different lengths
+    passage = " ".join(words[:300])
+    texts = [" ".join(words[300:300 + n]) + " " + passage for n in (5, 12)]
+    found = by_id(sentence_dedup.remove_repeated_passages(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert found[0].n_removed == 0 and found[1].n_removed_words > 280
+
+
 def test_url_rules(spark):
     rules = [("block", "bad.com", ""), ("allow", "x.bad.com", "/ok"), ("block", "org", "/a/")]
     rules += [("block", f"h{i}.net", f"/{i}") for i in range(300)]
