@@ -19,30 +19,40 @@ def _needed(sizes: str, capacity: str) -> str:
 
 
 def shard_cuts(cells: DataFrame, shards: int) -> DataFrame:
-    """One row: the cell numbers at which a new shard starts, for (cell, bytes) in cell order.
+    """One row: large (cells with a shard of their own) and cuts (cells at which a new shard starts).
 
-    Binary search finds the smallest capacity with which greedy filling
-    needs no more than ``shards`` shards; greedy filling at that capacity
-    gives the cuts.  Cells are kept whole, and there are at most 65,536.
+    Cells above the fair share of what is left, the largest first, get a
+    shard each, so they don't set the size of the others.  For the rest,
+    binary search finds the smallest capacity with which greedy filling
+    needs no more than the other shards; greedy filling at that capacity, in
+    cell order, gives the cuts, and no shard is left without a cell while
+    there are enough.  Cells are kept whole, and there are at most 65,536.
     """
-    ordered = cells.agg(F.sort_array(F.collect_list(F.struct("cell", "bytes"))).alias("c"))
-    bounds = ordered.select("c", F.expr(f"""
+    every = cells.agg(F.sort_array(F.collect_list(F.struct("cell", "bytes"))).alias("c"))
+    fair = every.select("c", F.expr(f"""
+        aggregate(slice(sort_array(c.bytes, false), 1, {shards}),
+            named_struct('bytes', aggregate(c.bytes, 0L, (a, x) -> a + x), 'shards', {shards}L, 'least', {2**63 - 1}L),
+            (s, x) -> if(x > s.bytes / s.shards,
+                         named_struct('bytes', s.bytes - x, 'shards', s.shards - 1L, 'least', x), s))""").alias("s"))
+    ordered = fair.select(F.expr("filter(c, x -> x.bytes >= s.least).cell").alias("large"),
+                          F.expr("filter(c, x -> x.bytes < s.least)").alias("c"), F.col("s.shards").alias("shards"))
+    bounds = ordered.select("large", "shards", "c", F.expr("""
         named_struct('lo', greatest(array_max(c.bytes),
-                                    aggregate(c.bytes, 0L, (a, x) -> a + x) DIV {shards}),
+                                    aggregate(c.bytes, 0L, (a, x) -> a + x) DIV shards),
                      'hi', aggregate(c.bytes, 0L, (a, x) -> a + x))""").alias("b"))
     capacity = F.expr(f"""
         aggregate(sequence(1, 63), b, (b, i) -> if(b.lo >= b.hi, b,
-            if({_needed('c.bytes', '((b.lo + b.hi) DIV 2)')} <= {shards},
+            if({_needed('c.bytes', '((b.lo + b.hi) DIV 2)')} <= shards,
                named_struct('lo', b.lo, 'hi', (b.lo + b.hi) DIV 2),
                named_struct('lo', (b.lo + b.hi) DIV 2 + 1L, 'hi', b.hi))), b -> b.hi)""")
     # The aggregate keeps the search out of the next expression, which would repeat it per cell.
-    found = bounds.select("c", capacity.alias("capacity")).agg(
-        F.first("c").alias("c"), F.first("capacity").alias("capacity"))
-    return found.select(F.expr("""
-        aggregate(c, named_struct('cuts', cast(array() AS array<int>), 'fill', 0L),
-            (s, x) -> if(s.fill + x.bytes <= capacity,
-                         named_struct('cuts', s.cuts, 'fill', s.fill + x.bytes),
-                         named_struct('cuts', array_append(s.cuts, x.cell), 'fill', x.bytes)),
+    found = bounds.select("large", "shards", "c", capacity.alias("capacity")).agg(
+        *[F.first(name).alias(name) for name in ("large", "shards", "c", "capacity")])
+    return found.select("large", F.expr("""
+        aggregate(c, named_struct('cuts', cast(array() AS array<int>), 'fill', 0L, 'left', size(c)),
+            (s, x) -> if(s.fill = 0 OR (s.fill + x.bytes <= capacity AND s.left >= shards - size(s.cuts)),
+                         named_struct('cuts', s.cuts, 'fill', s.fill + x.bytes, 'left', s.left - 1),
+                         named_struct('cuts', array_append(s.cuts, x.cell), 'fill', x.bytes, 'left', s.left - 1)),
             s -> s.cuts)""").alias("cuts"))
 
 
@@ -56,9 +66,10 @@ def assign_shards(docs: DataFrame, shards: int = 24, id_col: str = "doc_id",
 
     A row's size is the UTF-8 length of its text plus 8; null counts as
     empty.  Equal texts, ordered by hash, form the atomic groups, which are
-    summed in 65,536 cells; contiguous runs of cells become shards such that
-    the largest shard is as small as possible.  Slots run from 0 without
-    gaps.  A collection with fewer groups than shards leaves shards empty.
+    summed in 65,536 cells.  A cell above the fair share, as a very frequent
+    text makes one, is a shard of its own; contiguous runs of the other cells
+    become shards such that the largest is as small as possible.  Slots run
+    from 0 without gaps.  A collection with fewer groups than shards leaves shards empty.
     """
     text = _text(text_col)
     rows = stored(docs.select(
@@ -70,7 +81,8 @@ def assign_shards(docs: DataFrame, shards: int = 24, id_col: str = "doc_id",
     cells = rows.groupBy("cell").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n"))
     placed = cells.crossJoin(F.broadcast(shard_cuts(cells, shards))).select(
         "cell", (F.ceil(F.col("n") / SLICE_ROWS)).cast("int").alias("slices"),
-        F.size(F.filter("cuts", lambda cut: cut <= F.col("cell"))).alias("shard"))
+        F.when(F.array_contains("large", F.col("cell")), shards - F.array_position("large", F.col("cell")))
+        .otherwise(F.size(F.filter("cuts", lambda cut: cut <= F.col("cell")))).cast("int").alias("shard"))
     # A text that very many rows carry fills one cell; its rows are numbered in slices.
     sliced = rows.join(F.broadcast(placed), "cell").withColumn(
         "slice", F.pmod(F.xxhash64("id"), F.col("slices")).cast("int"))

@@ -222,3 +222,11 @@ def test_shards_are_balanced_and_keep_groups(spark, docs, none, rows, monkeypatc
     assert len(sizes) == 5 and max(sizes.values()) < 1.2 * sum(sizes.values()) / 5
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert sharding.assign_shards(none).count() == 0
+
+
+def test_a_frequent_text_leaves_the_other_shards_balanced(spark):
+    rng = random.Random(4)  # invented texts, a third and a tenth of the rows being equal
+    texts = ["same " * 25] * 1000 + ["other" * 25] * 300 + [f"{rng.random():<125}" for _ in range(1700)]
+    found = sharding.assign_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    sizes = sorted(r[1] for r in found.groupBy("shard").sum("size").collect())
+    assert len(sizes) == 24 and sizes[-3] < 1.1 * sum(sizes[:-2]) / 22
