@@ -108,6 +108,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def passing_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose document is kept, columns unchanged."""
-    kept = judge_quality(docs, id_col, text_col).where("kept").select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi").select(*docs.columns)
+    """The rows of ``docs`` whose text is kept, columns unchanged; ids may be null or repeat."""
+    key = F.xxhash64(id_col, text_col)
+    judged = judge_quality(docs.select(key.alias("row_key"), F.col(text_col).alias("text")), "row_key", "text")
+    kept = judged.where("kept").select("row_key").distinct()
+    return docs.select(F.struct("*").alias("row"), key.alias("row_key")).join(kept, "row_key", "left_semi").select("row.*")

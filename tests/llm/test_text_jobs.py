@@ -207,6 +207,13 @@ def test_quality_counts_and_verdict(spark, none):
     assert quality.passing_documents(none).count() == 0
 
 
+def test_each_row_has_its_own_quality_verdict(spark):
+    good = [" ".join(f"the cat{i}x{j} of" for j in range(40)) for i in range(3)]  # made up, as are the ids
+    rows = [(None, good[0]), (None, "too short"), (7, good[1]), (7, "short too"), (8, good[2])]
+    kept = quality.passing_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.text for r in kept.collect()) == sorted(good)
+
+
 def test_shards_are_balanced_and_keep_groups(spark, docs, none, rows, monkeypatch):
     monkeypatch.setattr(sharding, "SLICE_ROWS", 2)
     rng = random.Random(1)
