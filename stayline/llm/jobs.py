@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayline.llm import (exact_dedup, mixing, near_dedup, quality, sentence_dedup, sharding,
-                          substring_dedup, tokens, toxicity, url_filter)
+from stayline.llm import (collocations, exact_dedup, licenses, mixing, near_dedup, quality, sentence_dedup, sharding,
+                          substring_dedup, tokens, toxicity, url_filter, whitening)
 from stayline.llm.storage import stored
 
 # Verdict, host and start of path; a rule also holds for all subdomains of its host.
@@ -83,3 +83,18 @@ def shard_plan(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many sentences of each document belong to a passage that an earlier document holds."""
     return sentence_dedup.remove_repeated_passages(table(spark, folder, "documents")).drop("kept_text")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's coordinates on the four leading principal components, scaled to unit variance."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licence phrases and notices."""
+    return licenses.scan_licenses(table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most telling phrases of each language."""
+    return collocations.collocations(table(spark, folder, "documents"))
