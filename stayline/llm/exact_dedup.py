@@ -52,10 +52,14 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with only the row that stays of each group of identical texts, columns unchanged."""
+    """``docs`` with one row of each group of identical texts, columns unchanged.
+
+    It is the row with the largest id; of rows that repeat that id, or in a
+    group without ids, any one stays.
+    """
     groups = text_groups(docs, id_col, text_col).where("group_size > 1")
     rows = docs.select(
-        F.struct("*").alias("row"),
+        F.struct("*").alias("row"), F.col(id_col).alias("id"),
         F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)).alias("sha256"))
-    stays = F.col("group_size").isNull() | F.col(f"row.{id_col}").eqNullSafe(F.col("keep_id"))
-    return rows.join(groups, "sha256", "left").where(stays).select("row.*")
+    stays = F.col("group_size").isNull() | F.col("id").eqNullSafe(F.col("keep_id"))
+    return rows.join(groups, "sha256", "left").where(stays).dropDuplicates(["sha256", "id"]).select("row.*")

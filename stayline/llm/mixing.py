@@ -76,19 +76,13 @@ def mix_sources(sized: DataFrame, id_col: str = "doc_id", weights: tuple[int, ..
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     source_col: str = "source", **options) -> DataFrame:
-    """The mixed collection itself: documents repeated per epoch, columns unchanged.
+    """The mixed collection itself: whole documents, repeated per epoch, columns unchanged.
 
-    The one document at each source's cut keeps its first words only, up to
-    the exact budget; documents that the mix does not reach are absent.
+    The one document at each source's cut is taken if the budget reaches half
+    of it or more, else left; documents that the mix does not reach are absent.
     """
     sized = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"),
                         F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
-    mixed = mix_sources(sized, "id", **options).where("taken > 0")
-    whole, rest = F.expr("taken DIV size"), F.col("taken") % F.col("size")
-    copies = F.concat(F.array_repeat(F.lit(None).cast("long"), whole.cast("int")),
-                      F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<long>")))
-    words = F.regexp_extract_all(F.col("row")[text_col], F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
-    cut = F.when(F.col("words_left").isNull(), F.col("row")[text_col]).otherwise(
-        F.array_join(F.slice(words, F.lit(1), F.coalesce("words_left", F.lit(1)).cast("int")), ""))
-    return (mixed.select("row", F.explode(copies).alias("words_left"))
-            .select(*[cut.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns]))
+    copies = F.round(F.col("taken") / F.col("size")).cast("int")
+    return (mix_sources(sized, "id", **options).where("taken > 0")
+            .select("row", F.explode(F.array_repeat(F.lit(True), copies)).alias("copy")).select("row.*"))

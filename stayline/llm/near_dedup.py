@@ -16,7 +16,8 @@ SLOTS = 127          # signature length, a prime, so that slot = a * rank + b ru
 BAND_ROWS = 4        # 31 bands of 4: at a similarity of 0.8 one pair in ten million shares none
 BANDS = SLOTS // BAND_ROWS
 LEAST_ESTIMATE = 0.62  # five standard errors below 0.8
-BLOCK = 2048         # documents compared with each other in one task
+BLOCK = 2048         # documents compared with each other in one task, at most
+BLOCK_SHINGLES = 1_000_000  # and word runs of these documents, so that long texts come in smaller blocks
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:
@@ -132,8 +133,15 @@ def similar_in_bucket(ids: np.ndarray, sketches: np.ndarray) -> list[tuple[int,
 
 
 def in_blocks(members: DataFrame, group: str, node: str) -> DataFrame:
-    """Rows (node, group, i, j) that bring any two members of a group together in some (group, i, j)."""
-    blocks = members.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    """Rows (node, group, i, j) that bring any two members of a group together in some (group, i, j).
+
+    Blocks hold ``BLOCK`` members on average at most and, where members have
+    ``n_shingles``, so many that their texts stay small enough for a task.
+    """
+    needed = F.count(F.lit(1)) / BLOCK
+    if "n_shingles" in members.columns:
+        needed = F.greatest(needed, F.sum("n_shingles") / BLOCK_SHINGLES)
+    blocks = members.groupBy(group).agg(F.ceil(needed).cast("int").alias("blocks"))
     return (members.join(blocks, group)
             .withColumn("own", F.pmod(F.xxhash64(node), "blocks").cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -163,7 +171,7 @@ def similar_beside_pivots(members: DataFrame, found: DataFrame, signatures: Data
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     width: int = 5, percent: int = 80) -> DataFrame:
-    """Every document with its shingle count, its group's smallest id and whether it is kept.
+    """Every document that has an id with its shingle count, its group's smallest id and whether it is kept.
 
     Documents are linked when their sets of ``width``-word runs overlap in at
     least ``percent`` of their union, and groups are the connected
@@ -199,7 +207,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     near = components(similar_by_signature(pairs, distinct))
     beside = similar_beside_pivots(shared.where("n > 2"), near, distinct)  # two members have met already
     near = components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(beside))
-    placed = in_blocks(near, "component", "node").withColumnRenamed("node", id_col)
+    sized = near.join(distinct.select(F.col("rep").alias("node"), "n_shingles"), "node")
+    placed = in_blocks(sized, "component", "node").withColumnRenamed("node", id_col)
     links_schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def confirm(table: pa.Table) -> pa.Table:
@@ -224,5 +233,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             **options) -> DataFrame:
     """``docs`` with the document of smallest id of each group, and all rows without an id."""
-    dropped = near_duplicates(docs, id_col, text_col, **options).where("NOT kept").select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    dropped = near_duplicates(docs, id_col, text_col, **options).where("NOT kept").select(
+        F.col(id_col).alias("dropped_id"))
+    return docs.join(dropped, F.col(id_col) == F.col("dropped_id"), "left_anti")

@@ -181,7 +181,9 @@ def test_mix_meets_budgets(docs, none, rows):
     assert abs(sum(targets.values()) - sum(r.size for r in mixed.values())) < 1e-6
     out = mixing.mixed_documents(docs)
     words = out.select(mixing.word_count(out.text).alias("n")).groupBy().sum("n").first()[0]
-    assert out.columns == docs.columns and words == sum(taken.values())
+    cut = [max(r.size for r in mixed.values() if r.source == s) / 2 for s in targets]  # whole documents only
+    assert out.columns == docs.columns and abs(words - sum(taken.values())) <= sum(cut)
+    assert {r.text for r in out.collect()} <= {text for _, text, *_ in rows}
     assert mixing.mixed_documents(none).count() == 0
 
 
