@@ -148,8 +148,7 @@ def point_in_time_join(spark: SparkSession, folder: str) -> DataFrame:
 def fact_resident_day(spark: SparkSession, folder: str) -> DataFrame:
     """Write the daily census by month and return it."""
     wh = warehouse(spark, folder)
-    by_month = wh.fact_resident_day.withColumn("month", F.date_format("date", "yyyy-MM"))
-    return wh.store("fact_resident_day", by_month, ["month"])
+    return wh.store("fact_resident_day", wh.census_by_month(), ["month"], arranged=True)
 
 
 def fact_acuity_snapshot(spark: SparkSession, folder: str) -> DataFrame:

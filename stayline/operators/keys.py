@@ -1,11 +1,11 @@
 """Dense surrogate keys: 1..n in natural-key order, computed in parallel.
 
 A global ``row_number()`` would send every row to one task.  Instead the
-distinct keys are range-partitioned and sorted inside each partition; a
-row's position within its partition comes from
+rows are range-partitioned by their natural key and sorted inside each
+partition; a row's position within its partition comes from
 ``monotonically_increasing_id`` (partition index in the upper bits, position
 in the lower 33), and each partition's offset is the running total of the
-partition sizes before it.  The numbered keys are written once to a work
+partition sizes before it.  The numbered rows are written once to a work
 folder and read back, so the partition sizes and the positions come from
 one fixed copy even if tasks are retried or executors are lost.
 """
@@ -18,38 +18,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dense_keys(df: DataFrame, natural_key: Sequence[str], key_name: str, workdir: str,
-               partitions: int | None = None) -> DataFrame:
-    """Distinct ``natural_key`` values with ``key_name`` = their 1-based rank.
+def with_dense_key(df: DataFrame, natural_key: Sequence[str], key_name: str, workdir: str,
+                   partitions: int | None = None) -> DataFrame:
+    """``df`` (one row per natural key) with ``key_name`` = its 1-based rank as the first column.
 
     Ascending order, strings by code point, NULLs last.  ``workdir`` is a
-    folder this call may write its numbered keys to.
+    folder this call may write its numbered rows to.
     """
     spark = df.sparkSession
-    natural_key = list(natural_key)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_last() for c in natural_key]
-    (df.select(*natural_key).distinct()
-     .repartitionByRange(n, *order)
-     .sortWithinPartitions(*order)
-     .withColumn("__mid", F.monotonically_increasing_id())
-     .write.mode("overwrite").parquet(workdir))
-    numbered = (spark.read.parquet(workdir)
-                .withColumn("__part", F.shiftright("__mid", 33))
-                .withColumn("__pos", F.col("__mid") - F.shiftleft(F.col("__part"), 33)))
-    sizes = numbered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    sorted_rows = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn(
+        "__mid", F.monotonically_increasing_id())
+    sorted_rows.write.mode("overwrite").parquet(workdir)
+    numbered = spark.read.schema(sorted_rows.schema).parquet(workdir)
+    part = F.shiftright("__mid", 33)
+    sizes = numbered.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: bounded by the partition count, safe to broadcast.
-    offsets = sizes.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    return numbered.join(F.broadcast(offsets), "__part").select(
-        *natural_key, (F.col("__off") + F.col("__pos") + 1).cast("long").alias(key_name)
-    )
-
-
-def with_dense_key(df: DataFrame, natural_key: Sequence[str], key_name: str,
-                   workdir: str) -> DataFrame:
-    """``df`` (one row per natural key) with its dense key as the first column."""
-    keys = dense_keys(df, natural_key, key_name, workdir)
-    renamed = keys.select(*[F.col(c).alias(f"__k_{c}") for c in natural_key], key_name)
-    cond = [df[c].eqNullSafe(renamed[f"__k_{c}"]) for c in natural_key]
-    return df.join(renamed, cond, "inner").select(key_name, *df.columns)
+    offsets = sizes.select("__part", (F.coalesce(F.sum("__n").over(before), F.lit(0))
+                                      - F.shiftleft("__part", 33) + 1).alias("__first"))
+    return numbered.join(F.broadcast(offsets), part == F.col("__part")).select(
+        (F.col("__first") + F.col("__mid")).cast("long").alias(key_name), *df.columns)

@@ -140,8 +140,8 @@ def occupancy_scoped(wh: Warehouse, community_ids: Sequence[str] | None = None,
 def moveout_reasons_scoped(wh: Warehouse, community_ids: Sequence[str] | None = None,
                            period: dt.date | None = None) -> DataFrame:
     """All move-out reasons per community in the 12 months up to ``period`` (default: latest)."""
-    leases = wh.fact_lease.where(F.col("move_out_date").isNotNull())
-    ref = wh.fact_lease.agg(F.max("move_out_date").alias("__ref"))
+    leases = wh.lease_rows("community_key").where(F.col("move_out_date").isNotNull())
+    ref = wh.lease_rows().agg(F.max("move_out_date").alias("__ref"))
     if period is not None:
         ref = ref.select(F.lit(period).cast("date").alias("__ref"))
     leases = apply_scope_filter(leases, wh, community_ids)
@@ -184,7 +184,7 @@ def incidents_summary(wh: Warehouse, community_ids: Sequence[str] | None = None,
 def labor_cost_scoped(wh: Warehouse, community_ids: Sequence[str] | None = None,
                       start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Monthly labor cost per resident-day with scope and dates applied to both facts."""
-    labor = apply_scope_filter(wh.fact_labor, wh, community_ids).where(
+    labor = apply_scope_filter(wh.labor_rows("community_key"), wh, community_ids).where(
         _within(F.col("shift_date"), start, end))
     stays = _scoped_stays(wh.stays, wh, community_ids, start, end)
     return metrics.labor_cost_per_resident_day(wh, labor, stays)
@@ -220,18 +220,15 @@ def scoped_occupancy_by_request(wh: Warehouse, requests: DataFrame) -> DataFrame
     """
     start, end = wh.window
     communities = wh.community_lookup.select("community_key", "community_id")
-    # One row holding every listed id: what an unrestricted scope expands to.
-    every_id = communities.agg(F.array_sort(F.collect_list("community_id")).alias("__every"))
     scopes = (resolve_access_scope(requests, wh.communities).where(F.col("allowed"))
-              .join(requests.select("request_id", "start_date", "end_date"), "request_id")
-              .join(F.broadcast(every_id)))
-    ids = F.when(F.col("unrestricted"), F.col("__every")).otherwise(F.col("community_ids"))
+              .join(requests.select("request_id", "start_date", "end_date"), "request_id"))
+    columns = ["request_id", "start_date", "end_date"]
+    listed = scopes.where(~F.col("unrestricted")).select(*columns, F.explode("community_ids").alias("community_id"))
+    # The communities are a short list, so every unrestricted request takes each of them.
+    everything = scopes.where("unrestricted").select(*columns).join(communities.select("community_id"))
     months = F.sequence(F.lit(start).cast("date"), F.trunc(F.lit(end).cast("date"), "month"),
                         F.expr("INTERVAL 1 MONTH"))
-    pairs = scopes.select("request_id", "start_date", "end_date",
-                          F.explode(ids).alias("community_id"),
-                          ).join(communities, "community_id").withColumn(
-        "month", F.explode(months))
+    pairs = listed.unionByName(everything).join(communities, "community_id").withColumn("month", F.explode(months))
     lo = F.greatest(F.col("month"), F.coalesce(F.col("start_date"), F.col("month")))
     hi = F.least(F.last_day("month"), F.coalesce(F.col("end_date"), F.last_day("month")))
     pairs = pairs.withColumns({"__lo": lo, "__hi": hi}).where(F.col("__lo") <= F.col("__hi"))

@@ -84,8 +84,8 @@ def avg_length_of_stay(wh: Warehouse) -> DataFrame:
 
 
 def _recent_moveouts(wh: Warehouse, ref: F.Column | None = None) -> DataFrame:
-    leases = wh.fact_lease.where(F.col("move_out_date").isNotNull())
-    latest = wh.fact_lease.agg(F.max("move_out_date").alias("__ref"))
+    leases = wh.lease_rows("community_key").where(F.col("move_out_date").isNotNull())
+    latest = wh.lease_rows().agg(F.max("move_out_date").alias("__ref"))
     if ref is not None:
         latest = latest.select(F.coalesce(ref.cast("date"), F.col("__ref")).alias("__ref"))
     return leases.join(F.broadcast(latest), F.col("move_out_date") >= F.add_months("__ref", -12))
@@ -112,7 +112,7 @@ def top_moveout_reasons(wh: Warehouse) -> DataFrame:
 def labor_cost_per_resident_day(wh: Warehouse, labor: DataFrame | None = None,
                                 stays: DataFrame | None = None) -> DataFrame:
     """Monthly labor cost over resident-days per community, months present in both."""
-    labor = wh.fact_labor if labor is None else labor
+    labor = wh.labor_rows("community_key") if labor is None else labor
     cost = labor.where(F.col("shift_date").isNotNull()).groupBy(
         "community_key", _month("shift_date").alias("month")
     ).agg(F.sum("labor_cost").cast("decimal(38,8)").alias("total_labor_cost"))
@@ -212,7 +212,7 @@ def lease_revenue_vs_list_rent(wh: Warehouse) -> DataFrame:
     The list rent and the gap count leases for which both amounts are known.
     """
     units = wh.dim_unit.select("unit_key", "unit_type", "monthly_rent")
-    leases = wh.fact_lease.join(units, "unit_key", "left")
+    leases = wh.lease_rows("unit_key", "community_key").join(units, "unit_key", "left")
     known = F.col("monthly_rate").isNotNull() & F.col("monthly_rent").isNotNull()
 
     def total(amount):

@@ -23,6 +23,7 @@ from stayline.operators.intervals import (
     days_per_version,
     expand_with_versions,
     pick_version,
+    split_by_month,
     stay_stop,
     valid_stays,
     versions_by_entity,
@@ -57,14 +58,14 @@ class Warehouse:
         self._landed: dict[str, DataFrame] = {}
         self.workdir = workdir or run_folder(self.spark, "build")
 
-    def store(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def store(self, name: str, df: DataFrame, partition_by: list[str] | None = None, **options) -> DataFrame:
         """Write ``df`` as table ``name`` of this build's folder and read it back.
 
         Used for results to keep, and for the dimensions: they are small,
         feed many later plans, and carry surrogate keys that must be
         computed exactly once.
         """
-        return sinks.publish(df, os.path.join(self.workdir, name), partition_by)
+        return sinks.publish(df, os.path.join(self.workdir, name), partition_by, **options)
 
     def provide(self, **tables) -> None:
         """Use stored tables where this warehouse would build them; names are those of its properties."""
@@ -312,6 +313,24 @@ class Warehouse:
         return self.resident_days.select("resident_key", "community_key", "date",
                                          "resident_care_level_key")
 
+    def census_by_month(self) -> DataFrame:
+        """The daily census with its ``month`` as text, each month in few partitions.
+
+        Stays are split at month ends and arranged by month before they are
+        expanded, so the census is stored by month without shuffling its days.
+        """
+        packed = versions_by_entity(self.care_level_versions, "resident_id", "effective_date", "end_date",
+                                    ["resident_care_level_key"])
+        stays = (self.stays.join(self.dim_resident.select("resident_id", "resident_key"), "resident_id")
+                 .join(packed, "resident_id", "left"))
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        months = split_by_month(stays, "first_day", "last_day").repartitionByRange(parts, "month", "resident_key")
+        days = months.withColumn("date", F.explode(F.sequence("first_day", "last_day")))
+        version = pick_version(F.col("date"), F.coalesce(F.col("__versions"), F.array()))
+        return days.select("resident_key", "community_key", "date",
+                           version["resident_care_level_key"].alias("resident_care_level_key"),
+                           F.date_format("month", "yyyy-MM").alias("month"))
+
     # -- facts ------------------------------------------------------------
     def _resident_key(self, df: DataFrame) -> DataFrame:
         return lookup(df, self.dim_resident, "resident_id", "resident_id",
@@ -323,22 +342,39 @@ class Warehouse:
         return self._resident_key(readings).select(
             "resident_key", F.col("period_end").alias("snapshot_date"), "acuity_score")
 
+    def lease_rows(self, *keys: str) -> DataFrame:
+        """The lease fact with only these surrogate keys, so that a report builds no dimension it doesn't use."""
+        if "fact_lease" in vars(self):
+            return self.fact_lease
+        df = self.leases.clean
+        if "resident_key" in keys:
+            df = self._resident_key(df)
+        if "unit_key" in keys:
+            df = lookup(df, self.dim_unit, "unit_id", "unit_id", {"unit_key": "unit_key"})
+        if "community_key" in keys:
+            df = self._community_key(df)
+        return df.select("lease_id", *keys, "move_in_date", "move_out_date", "move_out_reason", "monthly_rate")
+
     @cached_property
     def fact_lease(self) -> DataFrame:
-        df = self._resident_key(self.leases.clean)
-        df = lookup(df, self.dim_unit, "unit_id", "unit_id", {"unit_key": "unit_key"})
-        df = self._community_key(df)
-        return df.select("lease_id", "resident_key", "unit_key", "community_key", "move_in_date",
-                         "move_out_date", "move_out_reason", "monthly_rate")
+        return self.lease_rows("resident_key", "unit_key", "community_key")
+
+    def labor_rows(self, *keys: str) -> DataFrame:
+        """The labor fact with only these surrogate keys."""
+        if "fact_labor" in vars(self):
+            return self.fact_labor
+        df = self.shifts.clean
+        if "community_key" in keys:
+            df = self._community_key(df)
+        if "employee_key" in keys:
+            df = lookup(df, self.dim_employee, "employee_id", "employee_id", {"employee_key": "employee_key"})
+        cost = (F.col("hours_worked") * F.col("hourly_rate")).cast("decimal(38,8)")
+        return df.select("shift_id", *keys, "role", "shift_date", "hours_worked", "hourly_rate",
+                         cost.alias("labor_cost"))
 
     @cached_property
     def fact_labor(self) -> DataFrame:
-        df = self._community_key(self.shifts.clean)
-        df = lookup(df, self.dim_employee, "employee_id", "employee_id",
-                    {"employee_key": "employee_key"})
-        cost = (F.col("hours_worked") * F.col("hourly_rate")).cast("decimal(38,8)")
-        return df.select("shift_id", "community_key", "employee_key", "role", "shift_date",
-                         "hours_worked", "hourly_rate", cost.alias("labor_cost"))
+        return self.labor_rows("community_key", "employee_key")
 
     @cached_property
     def fact_incident(self) -> DataFrame:

@@ -205,18 +205,24 @@ def _references() -> list[tuple[str, str, str, str]]:
 
 
 def check_referential_integrity(wh: Warehouse) -> DataFrame:
-    """Non-NULL foreign keys with no dimension row, one check per reference; empty tables skipped."""
-    rows = []
+    """Non-NULL foreign keys with no dimension row, one check per reference; empty tables skipped.
+
+    A table is read once for all its foreign keys, and counted per key value
+    before the dimensions are looked up.
+    """
+    by_table: dict[str, list] = {}
     for tbl, col, dim, key in _references():
-        per_key = wh.table(tbl).groupBy(F.col(col).alias("__fk")).agg(F.count(F.lit(1)).alias("__n"))
-        keys = wh.table(dim).select(F.col(key).alias("__dk")).distinct()
-        joined = per_key.join(keys, per_key["__fk"] == keys["__dk"], "left")
-        orphan = F.col("__fk").isNotNull() & F.col("__dk").isNull()
-        rows.append(joined.agg(
-            F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("__rows"),
-            F.coalesce(F.sum(F.when(orphan, F.col("__n"))), F.lit(0)).cast("long").alias("violations"),
-        ).select(F.lit(f"referential_integrity[{tbl}.{col}]").alias("check"), "__rows", "violations"))
-    df = reduce(DataFrame.unionByName, rows).where(F.col("__rows") > 0)
+        by_table.setdefault(tbl, []).append(F.struct(
+            F.lit(f"referential_integrity[{tbl}.{col}]").alias("check"), F.lit(dim).alias("dim"), F.col(col).alias("fk")))
+    per_key = reduce(DataFrame.unionByName, [
+        wh.table(tbl).select(F.inline(F.array(*refs))).groupBy("check", "dim", "fk").agg(F.count(F.lit(1)).alias("n"))
+        for tbl, refs in by_table.items()])
+    keys = reduce(DataFrame.unionByName, [
+        wh.table(dim).select(F.lit(dim).alias("dim"), F.col(key).alias("fk")).distinct()
+        for dim, key in dict.fromkeys((dim, key) for _, _, dim, key in _references())])
+    joined = per_key.join(keys.withColumn("known", F.lit(True)), ["dim", "fk"], "left")
+    orphan = F.col("fk").isNotNull() & F.col("known").isNull()
+    df = joined.groupBy("check").agg(F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("long").alias("violations"))
     return _verdict(df).select(*RESULT_COLUMNS)
 
 

@@ -7,7 +7,7 @@ Layout under a warehouse root::
     silver/<source>, silver/<source>_rejects, silver/resident_history
     gold/<table>                                     (fact_resident_day by month)
     audit/anomalies/run=<n>, audit/layer_stats/run=<n>, audit/check_results/run=<n>
-    state/ingest_ledger/version=<n>
+    state/ingest_ledger/version=<n>, state/landed_files/version=<n>   hashes as committed; files in the raw layer
 
 Every write either replaces a whole table, replaces the raw partitions of
 the files it lands, or replaces this run's own version partition, so a run
@@ -21,7 +21,7 @@ from __future__ import annotations
 import hashlib
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -110,6 +110,8 @@ class Refresh:
         self.run_id = sinks.next_version(self.spark, self.ledger_path, VERSION)
         self.window = manifest.window_bounds(inputs.export_files)
         self.written: list[tuple[str, str, str]] = []  # (layer, table, path)
+        self.row_counts: dict[tuple[str, str], int] = {}  # taken while the tables were written
+        self.landed_path = sinks.table_path(root, "state", "landed_files")
         self.schemas: dict[str, StructType] = {}  # by path; a table without rows has no file to tell it
 
     # -- state ------------------------------------------------------------
@@ -146,9 +148,9 @@ class Refresh:
     def land(self) -> DataFrame:
         """Write the current delivery of every new, revised or missing file; return the summary."""
         changes = self.changes()
-        present = reduce(DataFrame.unionByName, [
-            self.raw_table(t).select(F.col(cfg.SOURCE_FILE).alias("file_name")).distinct()
-            .withColumn("present", F.lit(True)) for t in cfg.SOURCE_TABLES])
+        landed = sinks.latest_version(self.spark, self.landed_path, VERSION)
+        present = (landed if landed is not None else self.spark.createDataFrame([], "file_name string")).withColumn(
+            "present", F.lit(True))
         files = self._current_rows().join(changes.select("file_name", "status"), "file_name")
         # Stored before the writes below change what is present.
         files = sinks.publish(files.join(present, "file_name", "left"),
@@ -167,6 +169,10 @@ class Refresh:
         for r in due.where("current_rows = 0 AND present").select("file_name", "table_name").collect():
             none = self.raw_table(r["table_name"]).limit(0)
             sinks.overwrite(none, f"{self.raw_path(r['table_name'])}/{FILE_KEY}={file_key(r['file_name'])}")
+        # Only now do the files count as landed: a run that stops before this lands them again.
+        everything = files.select("file_name").unionByName(present.select("file_name")).distinct()
+        sinks.overwrite_partitions(everything.withColumn(VERSION, F.lit(self.run_id).cast("long")),
+                                   self.landed_path, [VERSION])
         summary = files.groupBy("table_name", "status").agg(
             F.count(F.lit(1)).cast("long").alias("file_count"),
             F.sum("current_rows").cast("long").alias("row_count"))
@@ -181,11 +187,14 @@ class Refresh:
         return raw
 
     # -- cleaned layer ----------------------------------------------------
-    def _write(self, layer: str, name: str, df: DataFrame, partition_by=None) -> DataFrame:
+    def _write(self, layer: str, name: str, df: DataFrame, partition_by=None, **options) -> DataFrame:
         path = sinks.table_path(self.root, layer, name)
         self.written.append((layer, name, path))
         self.schemas[path] = df.schema
-        return sinks.publish(df, path, partition_by)
+        count = Observation()
+        stored = sinks.publish(df, path, partition_by, count=count, **options)
+        self.row_counts[layer, name] = count.get["rows"]
+        return stored
 
     def build_silver(self) -> Warehouse:
         """Write every cleaned table, its rejects and the resident history; pin them for gold."""
@@ -202,20 +211,20 @@ class Refresh:
     def build_gold(self, wh: Warehouse) -> Warehouse:
         """Write the 13 tables with their declared types, each read back before its dependents."""
         for name in GOLD_ORDER:
-            df = typed(wh.table(name), GOLD_SCHEMAS[name])
             if name == "fact_resident_day":
-                df = df.withColumn("month", F.date_format("date", "yyyy-MM"))
-                back = self._write("gold", name, df, ["month"])
+                df = typed(wh.census_by_month(), [*GOLD_SCHEMAS[name], ("month", "string")])
+                back = self._write("gold", name, df, ["month"], arranged=True)
             else:
-                back = self._write("gold", name, df)
+                back = self._write("gold", name, typed(wh.table(name), GOLD_SCHEMAS[name]))
             wh.provide(**{GOLD_ATTR.get(name, name): back})
         return wh
 
     # -- audit and ledger -----------------------------------------------------
     def _write_run(self, name: str, df: DataFrame) -> None:
         path = sinks.table_path(self.root, "audit", name)
-        df = df.withColumn(RUN, F.lit(self.run_id).cast("long"))
-        sinks.overwrite_partitions(df, path, [RUN])
+        df, count = df.withColumn(RUN, F.lit(self.run_id).cast("long")), Observation()
+        sinks.overwrite_partitions(df, path, [RUN], count)
+        self.row_counts["audit", name] = count.get["rows"]
         self.schemas[path] = df.schema
         self.written.append(("audit", name, path))
 
@@ -233,9 +242,11 @@ class Refresh:
         landed = self.inputs.export_files.where(F.coalesce(table_of_file("file_name"), F.col("table_name"))
                                                 .isin(*cfg.SOURCE_TABLES))
         nxt = manifest.ingest_ledger_upsert(landed, self.previous_ledger())
+        count = Observation()
         sinks.overwrite_partitions(
             nxt.select("file_name", "file_hash").withColumn(VERSION, F.lit(self.run_id).cast("long")),
-            self.ledger_path, [VERSION])
+            self.ledger_path, [VERSION], count)
+        self.row_counts["audit", "ingest_ledger"] = count.get["rows"]
         self.written.append(("audit", "ingest_ledger", self.ledger_path))
 
     # -- whole run ------------------------------------------------------------
@@ -270,10 +281,9 @@ class Refresh:
         return df
 
     def table_counts(self) -> DataFrame:
-        parts = [self.current(layer, name).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-                 .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
-                 for layer, name, _ in self.written]
-        return reduce(DataFrame.unionByName, parts)
+        """Rows of every table this run has written, as counted by the writes."""
+        rows = [(layer, name, self.row_counts[layer, name]) for layer, name, _ in self.written]
+        return self.spark.createDataFrame(rows, "layer string, table_name string, row_count long")
 
 
 def fingerprints(refresh: Refresh) -> DataFrame:
@@ -294,19 +304,27 @@ def fingerprints(refresh: Refresh) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def declared_columns(name: str) -> StructType:
+    """A star-schema table's columns and types."""
+    return StructType.fromDDL(", ".join(f"{c} {t}" for c, t in GOLD_SCHEMAS[name]))
+
+
+def scan_star_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A star-schema table of the warehouse at ``root``; empty if it was never stored or has no rows."""
+    columns = declared_columns(name)
+    if name == "fact_resident_day":
+        columns = columns.add("month", "string")  # it is stored by month
+    return sinks.scan(spark, sinks.table_path(root, "gold", name), columns).select(
+        *[c for c, _ in GOLD_SCHEMAS[name]])
+
+
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """The warehouse that a finished refresh published at ``root``.
+    """The warehouse that a refresh published at ``root``; tables that it hasn't stored are empty.
 
     Reports and checks on it read the stored tables; no export is read or
     cleaned again.
     """
-    def stored(name: str) -> DataFrame:
-        schema = ", ".join(f"{c} {t}" for c, t in GOLD_SCHEMAS[name])
-        if name == "fact_resident_day":
-            schema += ", month string"
-        return spark.read.schema(schema).parquet(sinks.table_path(root, "gold", name)).drop("month")
-
-    gold = {name: stored(name) for name in GOLD_ORDER}
+    gold = {name: scan_star_table(spark, root, name) for name in GOLD_ORDER}
     raw = Inputs(spark, root)
     raw.override("communities", gold["dim_community"].drop("community_key"))
     for t in cfg.SOURCE_TABLES:

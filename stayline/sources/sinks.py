@@ -12,8 +12,9 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def table_path(root: str, layer: str, name: str) -> str:
@@ -34,12 +35,33 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the whole table at ``path``."""
-    if partition_by:
-        gathered(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    else:
-        df.write.mode("overwrite").parquet(path)
+def scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The stored table at ``path`` with its declared columns; empty when nothing was stored there.
+
+    A table without rows has no file that tells its columns, so these are
+    always the declared ones.  A table that can't be read is an error.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None, arranged: bool = False,
+              count: Observation | None = None) -> None:
+    """Replace the whole table at ``path``.
+
+    ``arranged``: rows of one partition already lie in few tasks.  ``count``
+    observes the number of rows (``rows``) as they are written.
+    """
+    if partition_by and not arranged:
+        df = gathered(df, partition_by)
+    if count is not None:
+        df = df.observe(count, F.count(F.lit(1)).alias("rows"))
+    writer = df.write.mode("overwrite")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
 
 
 def gathered(df: DataFrame, partition_by: list[str]) -> DataFrame:
@@ -47,26 +69,22 @@ def gathered(df: DataFrame, partition_by: list[str]) -> DataFrame:
     return df.hint("rebalance", *[F.col(c) for c in partition_by])
 
 
-def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None, **options) -> DataFrame:
     """Replace the table at ``path`` and read it back, without the partition columns.
 
     The known schema is used, as a partitioned table without rows has no
     file that tells it.
     """
-    overwrite(df, path, partition_by)
+    overwrite(df, path, partition_by, **options)
     return df.sparkSession.read.schema(df.schema).parquet(path).drop(*(partition_by or ()))
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], count: Observation | None = None) -> None:
     """Replace only the partitions present in ``df``; other partitions stay untouched."""
-    (gathered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-
-
-def append_version(df: DataFrame, path: str, column: str, version: int) -> None:
-    """Add ``df`` as a new version partition of an append-only table."""
-    (df.withColumn(column, F.lit(version).cast("long")).write.mode("append")
-     .partitionBy(column).parquet(path))
+    rows = gathered(df, partition_by)
+    if count is not None:
+        rows = rows.observe(count, F.count(F.lit(1)).alias("rows"))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
 def latest_version(spark: SparkSession, path: str, column: str) -> DataFrame | None:

@@ -41,8 +41,12 @@ def start_landing(spark: SparkSession, landing: str, checkpoint: str, output: st
     rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch).parquet(landing)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        newest = newest_deliveries(batch, sinks.read_if_exists(batch.sparkSession, output))
-        sinks.overwrite_partitions(newest.withColumn(FILE_KEY, F.sha2(F.col(SOURCE_FILE), 256)), output, [FILE_KEY])
+        keyed = batch.withColumn(FILE_KEY, F.sha2(F.col(SOURCE_FILE), 256))
+        landed = sinks.read_if_exists(batch.sparkSession, output)
+        if landed is not None:  # of what has landed, only the batch's own files are read
+            files = [r[0] for r in keyed.select(FILE_KEY).distinct().collect()]  # max_files_per_batch at most
+            landed = landed.where(F.col(FILE_KEY).isin(files))
+        sinks.overwrite_partitions(newest_deliveries(keyed, landed), output, [FILE_KEY])
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from stayline.operators.dedupe import dedupe_latest_by_key, latest_per_key
 from stayline.operators.intervals import expand_days, expand_with_versions, overlapping_intervals
-from stayline.operators.keys import dense_keys
+from stayline.operators.keys import with_dense_key
 from stayline.session import run_folder
 
 D = dt.date
@@ -26,8 +26,8 @@ def test_latest_per_key_null_ranks_lowest(spark):
 
 def test_dense_keys_are_dense_and_ordered(spark):
     names = [f"U{i:04d}" for i in range(500)] + ["a", "B", "é"]
-    df = spark.createDataFrame([(n,) for n in names * 2], "unit_id string").repartition(7)
-    keys = dense_keys(df, ["unit_id"], "unit_key", run_folder(spark, "test-keys"), partitions=5)
+    df = spark.createDataFrame([(n,) for n in names], "unit_id string").repartition(7)
+    keys = with_dense_key(df, ["unit_id"], "unit_key", run_folder(spark, "test-keys"), partitions=5)
     got = sorted((r["unit_key"], r["unit_id"]) for r in keys.collect())
     assert [k for k, _ in got] == list(range(1, len(names) + 1))
     assert [n for _, n in got] == sorted(names)
