@@ -281,6 +281,7 @@ check_acuity_range = _check("check_acuity_range")
 check_severity_rating_range = _check("check_severity_rating_range")
 check_referential_integrity = _check("check_referential_integrity")
 check_key_uniqueness = _check("check_key_uniqueness")
+check_offenders = _check("check_offenders")
 
 
 # -- audit and cleaning profiles ---------------------------------------------------
@@ -377,6 +378,34 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return Refresh(Inputs(spark, folder), run_folder(spark, "refresh")).run()
 
 
+def layer_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns and rows of each star-schema table as read before and after its first build."""
+    from stayline.plans import refresh
+
+    return refresh.layer_scan(Inputs(spark, folder), run_folder(spark, "scan"))
+
+
+def reporting_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the warehouse, store its reports and return each community's key figures per month."""
+    from stayline.plans import refresh
+
+    return refresh.reporting_refresh(Inputs(spark, folder), run_folder(spark, "reporting"))
+
+
+def revised_file_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that redelivered exports added, removed or changed."""
+    from stayline.plans import revisions
+
+    return revisions.revised_file_changes(Inputs(spark, folder))
+
+
+def occupancy_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly occupancy as first reported against the same months on current data."""
+    from stayline.plans import revisions
+
+    return revisions.occupancy_restatement(warehouse(spark, folder))
+
+
 def refresh_rerun_idempotent(spark: SparkSession, folder: str) -> DataFrame:
     """Run the refresh twice on the same inputs and compare every table the runs wrote."""
     from stayline.plans.refresh import Refresh, fingerprints

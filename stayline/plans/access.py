@@ -195,19 +195,8 @@ def reviews_summary(wh: Warehouse, community_ids: Sequence[str] | None = None,
     """Review count, mean rating and response rate per community in scope."""
     reviews = apply_scope_filter(wh.fact_review, wh, community_ids).where(
         _within(F.col("review_date"), start, end))
-    grouped = reviews.groupBy("community_key").agg(
-        F.count(F.lit(1)).alias("review_count"),
-        F.sum("rating").alias("__rating_sum"),
-        F.count("rating").alias("__rated"),
-        F.count_if(F.col("has_response")).alias("__answered"),
-    )
-    out = grouped.join(wh.community_lookup, "community_key")
-    return out.select(
-        "community_id",
-        F.col("review_count").cast("long"),
-        rounded_ratio("__rating_sum", "__rated", 2).alias("avg_rating"),
-        rounded_ratio("(__answered * 100)", "review_count", 1).alias("response_rate_pct"),
-    ).orderBy("community_id")
+    return metrics.review_figures(reviews, "community_key").join(wh.community_lookup, "community_key").select(
+        "community_id", "review_count", "avg_rating", "response_rate_pct").orderBy("community_id")
 
 
 def scoped_occupancy_by_request(wh: Warehouse, requests: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ RESIDENT_KEY = ("resident_id", "community_id", "admit_date", "discharge_date", "
                 "acuity_score")
 
 
-def _resident_field_rules(df: DataFrame, as_of: dt.date) -> DataFrame:
+def _resident_field_rules(df: DataFrame, as_of: dt.date | F.Column) -> DataFrame:
     return df.withColumns({
         "__bad_acuity": _acuity_bad(),
         "__future": F.coalesce(F.col("discharge_date") > F.lit(as_of), F.lit(False)),
@@ -102,17 +102,18 @@ def _null_bad_fields(df: DataFrame) -> DataFrame:
     })
 
 
-def clean_residents(landed: DataFrame, communities: DataFrame, as_of: dt.date,
-                    keep: Keep = as_is) -> Cleaned:
+def clean_residents(landed: DataFrame, communities: DataFrame, as_of: dt.date | F.Column,
+                    keep: Keep = as_is, within: tuple[str, ...] = ()) -> Cleaned:
     """Type, deduplicate and quarantine resident snapshots.
 
     Bad acuity (NULL or outside 1-10) and discharges after ``as_of`` are
     nulled in the kept row; rows of unlisted communities are dropped.  Every
     flagged or dropped row is logged with its original values and the first
-    matching reason: acuity, then future discharge, then community.
+    matching reason: acuity, then future discharge, then community.  Rows that
+    differ in the columns ``within`` are cleaned apart from each other.
     """
     typed = typed_residents(landed)
-    deduped = keep(dedupe_latest_by_key(typed, RESIDENT_KEY))
+    deduped = keep(dedupe_latest_by_key(typed, [*within, *RESIDENT_KEY]))
     flagged = with_known_community(_resident_field_rules(deduped, as_of), communities)
     columns = list(typed.columns)
     rules = [
@@ -166,11 +167,12 @@ def clean_care_history(landed: DataFrame, keep: Keep = as_is) -> Cleaned:
     return Cleaned(deduped, _empty_rejects(deduped), landed, deduped, keyed=typed, key=key)
 
 
-def clean_units(landed: DataFrame, communities: DataFrame, keep: Keep = as_is) -> Cleaned:
-    """Typed unit snapshots, one per (unit_id, snapshot_date)."""
+def clean_units(landed: DataFrame, communities: DataFrame, keep: Keep = as_is,
+                within: tuple[str, ...] = ()) -> Cleaned:
+    """Typed unit snapshots, one per (unit_id, snapshot_date) and value of the columns ``within``."""
     typed = _parse_dates(landed, ["snapshot_date"]).withColumn(
         "monthly_rent", parse_decimal("monthly_rent"))
-    deduped = keep(dedupe_latest_by_key(typed, ["unit_id", "snapshot_date"]))
+    deduped = keep(dedupe_latest_by_key(typed, [*within, "unit_id", "snapshot_date"]))
     clean, rejects = _community_split(deduped, communities)
     return Cleaned(clean, rejects, landed, deduped, keyed=typed, key=("unit_id", "snapshot_date"))
 

@@ -225,3 +225,48 @@ def lease_revenue_vs_list_rent(wh: Warehouse) -> DataFrame:
         total(F.when(known, F.col("monthly_rent") - F.col("monthly_rate"))).alias("rent_gap"))
     return revenue.join(_communities(wh), "community_key").select(
         "community_id", "unit_type", "lease_count", "lease_revenue", "list_rent", "rent_gap")
+
+
+def review_figures(reviews: DataFrame, *keys) -> DataFrame:
+    """review_count, avg_rating and response_rate_pct of the reviews by ``keys``."""
+    grouped = reviews.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("long").alias("review_count"),
+        F.sum("rating").alias("__rating_sum"), F.count("rating").alias("__rated"),
+        F.count_if(F.col("has_response")).alias("__answered"))
+    return grouped.withColumns({
+        "avg_rating": rounded_ratio("__rating_sum", "__rated", 2),
+        "response_rate_pct": rounded_ratio("(__answered * 100)", "review_count", 1),
+    }).drop("__rating_sum", "__rated", "__answered")
+
+
+def monthly_incident_rates(wh: Warehouse) -> DataFrame:
+    """Incidents per 100 resident-days by community_key and month, months without resident-days left out."""
+    matched = census_matches(
+        wh.fact_incident.where(F.col("resident_key").isNotNull()), wh, "resident_key", "incident_date")
+    incidents = matched.groupBy(
+        F.col("census_community_key").alias("community_key"), _month("incident_date").alias("month")
+    ).agg(F.count(F.lit(1)).alias("__incidents"))
+    counted = monthly_resident_days(wh.stays).join(incidents, ["community_key", "month"], "left").withColumn(
+        "__incidents", F.coalesce("__incidents", F.lit(0)))
+    return counted.select("community_key", "month", rounded_ratio("(__incidents * 100)", "resident_days", 2)
+                          .alias("incidents_per_100_resident_days"))
+
+
+def key_figures(wh: Warehouse, occupancy: DataFrame, labor_cost: DataFrame) -> DataFrame:
+    """Every community and month of the reporting window with its key figures, NULL where there is none.
+
+    ``occupancy`` and ``labor_cost`` are the results of the reports of these names.
+    """
+    reviews = review_figures(wh.fact_review, "community_key", _month("review_date").alias("month"))
+    months = wh.dim_date.select(_month("date").alias("month")).distinct()
+    grid = _communities(wh).select("community_key", "community_id").join(F.broadcast(months))  # both are short lists
+    return (grid.join(occupancy.select("community_id", "month", "occupancy_rate_pct"), ["community_id", "month"], "left")
+            .join(labor_cost.select("community_id", "month", "labor_cost_per_resident_day"), ["community_id", "month"], "left")
+            .join(monthly_incident_rates(wh), ["community_key", "month"], "left")
+            .join(reviews, ["community_key", "month"], "left")
+            .select("community_id", "month", "occupancy_rate_pct", "labor_cost_per_resident_day",
+                    "incidents_per_100_resident_days", "avg_rating", "response_rate_pct"))
+
+
+REPORTS = (monthly_occupancy, avg_length_of_stay, top_moveout_reasons, labor_cost_per_resident_day,
+           incident_rate_by_care_level, acuity_increase_alerts)

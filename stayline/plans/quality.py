@@ -119,55 +119,112 @@ def _single(name: str, violations: DataFrame, severity: str = "high",
     return _verdict(df, severity=severity, action=action).select(*RESULT_COLUMNS)
 
 
+def _records(rows: DataFrame, check: str, table: str, key: str, violations=None) -> DataFrame:
+    """Offending ``rows`` by record: check, table_name, record_id and how many violations the record adds."""
+    violations = F.lit(1) if violations is None else violations
+    return rows.groupBy(F.col(key).cast("string").alias("record_id")).agg(
+        F.sum(violations).cast("long").alias("violations")).select(
+        F.lit(check).alias("check"), F.lit(table).alias("table_name"), "record_id", "violations")
+
+
+def _total(records: DataFrame) -> DataFrame:
+    return records.agg(F.coalesce(F.sum("violations"), F.lit(0)).cast("long").alias("violations"))
+
+
+OVERLAP, OCCUPANCY = "no_overlapping_leases_per_resident", "no_negative_or_over_100_occupancy"
+DATE_ORDER, FUTURE_DATES = "no_discharge_before_admit", "no_future_dated_events"
+ACUITY, SEVERITY, RATING = "acuity_scores_within_range", "incident_severity_within_1_5", "review_rating_within_1_5"
+LEVEL_KEY = "natural_key_uniqueness[dim_resident_care_level.resident_id+effective_date]"
+
+
+def impossible_occupancy(wh: Warehouse) -> DataFrame:
+    """Communities with their number of months below 0 or above 100 percent."""
+    occupancy = access.occupancy_scoped(wh)
+    return _records(occupancy.where("occupancy_rate_pct < 0 OR occupancy_rate_pct > 100"),
+                    OCCUPANCY, "dim_community", "community_id")
+
+
+def early_discharges(wh: Warehouse) -> DataFrame:
+    return _records(wh.dim_resident.where("discharge_date < admit_date"), DATE_ORDER, "dim_resident", "resident_id")
+
+
+def future_dates(wh: Warehouse) -> DataFrame:
+    """Records dated after as-of, with the ``date_column`` concerned."""
+    return reduce(DataFrame.unionByName, [
+        _records(wh.table(table).where(F.col(column) > F.lit(wh.as_of)), FUTURE_DATES, table, key)
+        .withColumn("date_column", F.lit(f"{table}.{column}")) for table, column, key in FUTURE_DATE_COLUMNS])
+
+
+def acuity_out_of_range(wh: Warehouse) -> DataFrame:
+    return _records(wh.dim_resident.where("acuity_score NOT BETWEEN 1 AND 10"), ACUITY, "dim_resident", "resident_id")
+
+
+def repeated_level_dates(wh: Warehouse) -> DataFrame:
+    """Residents with care-level versions beyond the first of a day."""
+    days = wh.care_level_versions.groupBy("resident_id", "effective_date").agg((F.count(F.lit(1)) - 1).alias("more"))
+    return _records(days.where("more > 0"), LEVEL_KEY, "dim_resident_care_level", "resident_id", F.col("more"))
+
+
+def offenders(wh: Warehouse) -> DataFrame:
+    """Every record that makes a check fail, each check's violations adding up to what the check reports.
+
+    Checks of totals and of generated keys name no records.
+    """
+    scores = out_of_range_scores(wh)
+    found = [
+        _records(overlapping_leases(wh), OVERLAP, "fact_lease", "lease_id"),
+        impossible_occupancy(wh), early_discharges(wh), future_dates(wh).drop("date_column"), acuity_out_of_range(wh),
+        _records(scores.where("kind = 'incident'"), SEVERITY, "fact_incident", "id"),
+        _records(scores.where("kind = 'review'"), RATING, "fact_review", "id"),
+        repeated_level_dates(wh),
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
+def check_offenders(wh: Warehouse) -> DataFrame:
+    """The offending records, stored as table check_offenders."""
+    return wh.store("check_offenders", offenders(wh))
+
+
 def check_interval_overlap(wh: Warehouse) -> DataFrame:
     """Leases that overlap an earlier one of their resident; they are kept as table lease_overlaps."""
     found = wh.store("lease_overlaps", overlapping_leases(wh))
-    return _single("no_overlapping_leases_per_resident", _count(found, "violations"),
+    return _single(OVERLAP, _count(found, "violations"),
                    action="raise_to_client")
 
 
 def check_occupancy_bounds(wh: Warehouse) -> DataFrame:
-    occ = access.occupancy_scoped(wh)
-    bad = occ.where((F.col("occupancy_rate_pct") < 0) | (F.col("occupancy_rate_pct") > 100))
-    return _single("no_negative_or_over_100_occupancy", _count(bad, "violations"))
+    return _single(OCCUPANCY, _total(impossible_occupancy(wh)))
 
 
 def check_date_order(wh: Warehouse) -> DataFrame:
-    bad = wh.dim_resident.where(F.col("discharge_date") < F.col("admit_date"))
-    return _single("no_discharge_before_admit", _count(bad, "violations"))
+    return _single(DATE_ORDER, _total(early_discharges(wh)))
 
 
 FUTURE_DATE_COLUMNS = (
-    ("fact_incident", "incident_date"),
-    ("fact_review", "review_date"),
-    ("fact_lease", "move_in_date"),
-    ("fact_labor", "shift_date"),
-    ("fact_lead", "created_date"),
-    ("dim_resident", "discharge_date"),
+    ("fact_incident", "incident_date", "incident_id"),
+    ("fact_review", "review_date", "review_id"),
+    ("fact_lease", "move_in_date", "lease_id"),
+    ("fact_labor", "shift_date", "shift_id"),
+    ("fact_lead", "created_date", "lead_id"),
+    ("dim_resident", "discharge_date", "resident_id"),
 )
 
 
 def check_future_dates(wh: Warehouse) -> DataFrame:
     """Dates after as-of in six event columns, with a per-column breakdown."""
-    counts = [
-        wh.table(t).agg(F.count_if(F.col(c) > F.lit(wh.as_of)).cast("long").alias("n")).select(
-            F.lit(f"{t}.{c}").alias("column"), "n")
-        for t, c in FUTURE_DATE_COLUMNS
-    ]
-    per_column = reduce(DataFrame.unionByName, counts)
+    per_column = future_dates(wh).groupBy(F.col("date_column").alias("column")).agg(F.sum("violations").alias("n"))
     total = per_column.agg(
-        F.sum("n").cast("long").alias("violations"),
-        F.map_from_entries(F.filter(F.collect_list(F.struct("column", "n")), lambda e: e["n"] > 0))
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations"),
+        F.map_from_entries(F.collect_list(F.struct("column", "n")))
         .alias("violations_by_column"),
     )
-    df = _verdict(total.withColumn("check", F.lit("no_future_dated_events")), action="raise_to_client")
+    df = _verdict(total.withColumn("check", F.lit(FUTURE_DATES)), action="raise_to_client")
     return df.select("check", "status", "violations", "violations_by_column", "severity", "action")
 
 
 def check_acuity_range(wh: Warehouse) -> DataFrame:
-    a = F.col("acuity_score")
-    bad = wh.dim_resident.where(a.isNotNull() & ~a.between(1, 10))
-    return _single("acuity_scores_within_range", _count(bad, "violations"))
+    return _single(ACUITY, _total(acuity_out_of_range(wh)))
 
 
 def out_of_range_scores(wh: Warehouse) -> DataFrame:
@@ -181,9 +238,9 @@ def out_of_range_scores(wh: Warehouse) -> DataFrame:
 def check_severity_rating_range(wh: Warehouse) -> DataFrame:
     """Severities and ratings outside 1-5; their ids are kept as table score_offenders."""
     bad = wh.store("score_offenders", out_of_range_scores(wh))
-    sev = _single("incident_severity_within_1_5",
+    sev = _single(SEVERITY,
                   _count(bad.where(F.col("kind") == "incident"), "violations"), severity="medium")
-    rat = _single("review_rating_within_1_5",
+    rat = _single(RATING,
                   _count(bad.where(F.col("kind") == "review"), "violations"), severity="medium")
     return sev.unionByName(rat)
 

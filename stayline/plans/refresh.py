@@ -5,6 +5,7 @@ Layout under a warehouse root::
 
     raw/<source>/file_key=<sha256 of file name>/   current delivery of each file
     silver/<source>, silver/<source>_rejects, silver/resident_history
+    reports/<report>                                  answered from the published gold tables
     gold/<table>                                     (fact_resident_day by month)
     audit/anomalies/run=<n>, audit/layer_stats/run=<n>, audit/check_results/run=<n>
     state/ingest_ledger/version=<n>, state/landed_files/version=<n>   hashes as committed; files in the raw layer
@@ -28,7 +29,7 @@ from pyspark.sql.types import StructType
 from stayline import config as cfg
 from stayline.functions.dates import table_of_file
 from stayline.functions.text import ident
-from stayline.plans import audit, quality
+from stayline.plans import audit, metrics, quality
 from stayline.plans.model import GOLD_ATTR, Warehouse
 from stayline.sources import manifest, sinks
 from stayline.sources.tables import Inputs, all_columns, with_columns_of
@@ -336,12 +337,29 @@ def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
     window = gold["dim_date"].agg(F.min("date"), F.max("date")).first()
     wh = Warehouse(raw, window=tuple(window), store_sources=())
     for t in cfg.SOURCE_TABLES:
-        wh.provide_cleaned(t, *(spark.read.parquet(sinks.table_path(root, "silver", n)) for n in (t, f"{t}_rejects")))
-    wh.provide(resident_history=spark.read.parquet(sinks.table_path(root, "silver", "resident_history")),
+        stored = [sinks.read_if_exists(spark, sinks.table_path(root, "silver", n)) for n in (t, f"{t}_rejects")]
+        built = wh.cleaned(t)  # an empty table has no file that tells its columns, but cleaning does
+        wh.provide_cleaned(t, *(df if df is not None else b.limit(0) for df, b in zip(stored, (built.clean, built.rejects))))
+    history = sinks.read_if_exists(spark, sinks.table_path(root, "silver", "resident_history"))
+    wh.provide(resident_history=history if history is not None else wh.resident_history.limit(0),
                **{GOLD_ATTR.get(name, name): df for name, df in gold.items()})
     return wh
 
 
+def layer_scan(inputs: Inputs, root: str) -> DataFrame:
+    """Each star-schema table's columns and rows as scanned before and after the warehouse at ``root`` is built."""
+    def rows_of_each() -> DataFrame:
+        return reduce(DataFrame.unionByName, [
+            scan_star_table(inputs.spark, root, name).agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(name).alias("table_name"), "rows") for name in GOLD_ORDER])
+
+    before = {r["table_name"]: r["rows"] for r in rows_of_each().collect()}
+    run_through_gold(inputs, root)
+    tables = [(name, [f"{c} {t}" for c, t in GOLD_SCHEMAS[name]], before[name]) for name in GOLD_ORDER]
+    declared = inputs.spark.createDataFrame(tables, "table_name string, columns array<string>, rows_before long")
+    return declared.join(rows_of_each(), "table_name").withColumnRenamed("rows", "rows_after")
+
+
 def run_silver_only(inputs: Inputs, root: str) -> DataFrame:
     """Land and clean: the cleaned-layer summary of a refresh."""
     r = Refresh(inputs, root)
@@ -368,3 +386,16 @@ def validation_suite(refresh: Refresh, wh: Warehouse) -> DataFrame:
     verdict = quality.validation_verdict(stored, wh.as_of)
     refresh._write_run("verdict", verdict.withColumn("checked_at", F.current_timestamp()))
     return refresh.current("audit", "verdict").drop("checked_at")
+
+
+def reporting_refresh(inputs: Inputs, root: str) -> DataFrame:
+    """Refresh the warehouse at ``root``, store its reports from the published tables and return the key figures.
+
+    The reports are read from the stored star schema alone, so the same
+    published tables always give the same reports.
+    """
+    Refresh(inputs, root).run()
+    wh = open_warehouse(inputs.spark, root)
+    stored = {report.__name__: sinks.publish(report(wh), sinks.table_path(root, "reports", report.__name__))
+              for report in metrics.REPORTS}
+    return metrics.key_figures(wh, stored["monthly_occupancy"], stored["labor_cost_per_resident_day"])

@@ -80,11 +80,22 @@ def current_rows(df: DataFrame, table: str, columns=None) -> DataFrame:
         *[ident(c) for c in columns], SOURCE_FILE, INGESTED_AT)
 
 
+def without_null_tokens(df: DataFrame, columns) -> DataFrame:
+    """The exports' null tokens as NULL in all business ``columns``; other columns follow unchanged."""
+    rest = [ident(c) for c in df.columns if c not in columns]
+    return df.selectExpr(*[f"{null_tokens_sql(c)} AS {ident(c)}" for c in columns], *rest)
+
+
 def landed_rows(df: DataFrame, table: str, columns=None) -> DataFrame:
     """``current_rows`` with the exports' null tokens as NULL in all business columns."""
     columns = columns or SOURCE_COLUMNS[table]
-    return current_rows(df, table, columns).selectExpr(
-        *[f"{null_tokens_sql(c)} AS {ident(c)}" for c in columns],
-        SOURCE_FILE,
-        INGESTED_AT,
-    )
+    return without_null_tokens(current_rows(df, table, columns), columns)
+
+
+def rows_of_deliveries(df: DataFrame, table: str, deliveries: DataFrame, columns=None) -> DataFrame:
+    """Rows of the listed ``deliveries`` (file_name, delivered_at and what else they tell), null tokens as NULL."""
+    columns = columns or SOURCE_COLUMNS[table]
+    listed = deliveries.withColumns({
+        SOURCE_FILE: F.col("file_name"), INGESTED_AT: F.col("delivered_at").cast(df.schema[INGESTED_AT].dataType),
+    }).drop("file_name", "delivered_at")
+    return without_null_tokens(with_columns_of(df, columns).join(listed, [SOURCE_FILE, INGESTED_AT]), columns)
