@@ -32,7 +32,8 @@ from stayline.functions.text import ident
 from stayline.plans import audit, metrics, quality
 from stayline.plans.model import GOLD_ATTR, Warehouse
 from stayline.sources import manifest, sinks
-from stayline.sources.tables import Inputs, all_columns, with_columns_of
+from stayline.sources.exports import read_exports
+from stayline.sources.tables import Inputs, all_columns, with_columns_of, without_null_tokens
 
 # Declared column types of the star schema.
 GOLD_SCHEMAS = {
@@ -399,3 +400,32 @@ def reporting_refresh(inputs: Inputs, root: str) -> DataFrame:
     stored = {report.__name__: sinks.publish(report(wh), sinks.table_path(root, "reports", report.__name__))
               for report in metrics.REPORTS}
     return metrics.key_figures(wh, stored["monthly_occupancy"], stored["labor_cost_per_resident_day"])
+
+
+def land_exports(spark: SparkSession, folder: str, root: str, communities: DataFrame) -> DataFrame:
+    """Land the CSV exports in ``folder`` in the raw layer at ``root``; one row per file tells what it held.
+
+    Files are found, hashed and compared with the ledger of the last landing;
+    new and changed ones replace their rows, and the ledger is committed
+    last.  All columns land, also those that no later step knows.  Counts
+    leave out the lineage columns and take the exports' null tokens as NULL.
+    """
+    inputs = read_exports(spark, folder, communities)
+    refresh = Refresh(inputs, root)
+    refresh.land()
+    refresh.commit_ledger()
+    parts = []
+    for table in cfg.SOURCE_TABLES:
+        raw = refresh.raw_table(table)
+        columns = all_columns(raw, table)
+        values = [F.col(ident(c)) for c in columns]
+        parts.append(without_null_tokens(raw, columns).groupBy(F.col(cfg.SOURCE_FILE).alias("file_name")).agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.sum(reduce(lambda a, b: a + b, [v.isNotNull().cast("long") for v in values])).alias("value_count"),
+            F.sum(reduce(lambda a, b: a + b, [F.coalesce(F.length(v), F.lit(0)).cast("long") for v in values]))
+            .alias("char_count")))
+    held = reduce(DataFrame.unionByName, parts)
+    files = manifest.latest_delivery(inputs.export_files).select(
+        "file_name", "table_name", F.size(F.split("header", ",")).cast("long").alias("column_count"))
+    counts = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("row_count", "value_count", "char_count")}
+    return files.join(held, "file_name", "left").withColumns(counts)
