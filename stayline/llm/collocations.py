@@ -26,7 +26,7 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"  # no phrase crosses these
 TO_WORDS = bytes.maketrans(BREAKS + b"\t", b"." * len(BREAKS) + b" ")
 BREAK = b". "
 FILTER_BITS = 24           # size of a word filter, whatever the collection's size
-STEP_BYTES = 16 << 20      # text handled at once
+STEP_BYTES = 8 << 20       # text handled at once
 GROUP_SUFFIXES = 400_000   # suffixes that a group holds on average, and a group's prefix at most
 
 
@@ -85,68 +85,83 @@ def word_filter(words: DataFrame) -> np.ndarray:
 
 
 def suffixes(texts: DataFrame, frequent: np.ndarray, heavy: np.ndarray, groups: int, longest: int) -> DataFrame:
-    """(part, lang, suffix, depth, n): from each word on up to ``longest`` words, equal ones of a task together.
+    """(part, lang, lines, depths, counts): from each word on up to ``longest`` words, one line a suffix.
 
     Only runs of frequent words count, as no frequent phrase has others.
-    ``part`` is the group, which follows from the suffix's first ``depth``
-    words: up to the first one that isn't heavy.  So all suffixes of a
+    ``part`` is the group, which follows from the suffix's first words: up to
+    the first one that isn't heavy, ``depths`` of them.  So all suffixes of a
     prefix meet in a group, and no prefix has more than the lightest of its
-    words.
+    words.  A row holds what one run of texts gives to one group, equal
+    suffixes merged and similar ones side by side, so that it packs well.
     """
-    schema = pa.schema([("part", pa.int32()), ("lang", pa.string()), ("suffix", pa.binary()), ("depth", pa.int8()),
-                        ("n", pa.int64())])
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in by_language(batches):
             seed = crc32(lang.encode() + b" ")
-            hashes = np.array([crc32(w[:-1], seed) for w in words.distinct], np.int64)
-            slot = hashes & ((1 << FILTER_BITS) - 1)
+            hashes = np.array([crc32(w[:-1], seed) for w in words.distinct], np.uint64)
+            slot = (hashes & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
             is_break = np.array([w == BREAK for w in words.distinct])
             usable = (frequent[slot] & ~is_break)[words.codes]
-            is_heavy, hashes = heavy[slot][words.codes], mix(hashes.astype(np.uint64))[words.codes]
             places = np.arange(len(usable))
             end_of_run = np.minimum.accumulate(np.where(usable, len(usable), places)[::-1])[::-1]
             size = np.minimum(end_of_run - places, longest)
             at = np.flatnonzero(size > 1)
             if not len(at):
                 continue
-            size, key, depth = size[at], hashes[at], np.ones(len(at), np.int8)
-            heavy_so_far = is_heavy[at]
+            size = size[at]
+            following = np.full((longest, len(at)), -1, np.int32)  # each suffix's words, -1 beyond its end
+            for k in range(longest):
+                following[k] = np.where(size > k, words.codes[np.minimum(at + k, len(usable) - 1)], -1)
+            is_heavy, hashes = np.append(heavy[slot], False), np.append(mix(hashes), np.uint64(0))
+            prefix = key = hashes[following[0]]
+            near, depth, heavy_so_far = key >> np.uint64(48), np.ones(len(at), np.uint8), is_heavy[following[0]]
             for k in range(1, longest):
-                deeper, ended = heavy_so_far & (size > k), heavy_so_far & (size == k)
-                following = np.minimum(at + k, len(usable) - 1)
-                key = np.where(deeper, mix(key + hashes[following]), key)
-                depth += deeper | ended  # what ends before its prefix does belongs to a node of several groups
-                heavy_so_far = deeper & is_heavy[following]
-            first, last = words.starts[at], words.ends[at + size - 1]
-            offsets = np.concatenate([[0], np.cumsum(last - first)])
-            taken = words.bytes[np.repeat(first - offsets[:-1], last - first) + np.arange(offsets[-1])]
-            suffix = pa.BinaryArray.from_buffers(pa.binary(), len(at), [
-                None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(taken)])
-            table = pa.table({"suffix": suffix, "part": (key % np.uint64(groups)).astype(np.int32), "depth": depth})
-            table = table.group_by("suffix").aggregate([("part", "min"), ("depth", "min"), ([], "count_all")])
-            for found in table.combine_chunks().to_batches():
-                yield pa.RecordBatch.from_arrays([
-                    found["part_min"], pa.array([lang] * found.num_rows, pa.string()), found["suffix"],
-                    found["depth_min"], found["count_all"]], schema=schema)
-
-    return texts.mapInArrow(cut, "part int, lang string, suffix binary, depth tinyint, n long")
-
-
-def subtree_counts(suffix: pa.Array, depth: np.ndarray, n: np.ndarray, least: int) -> list[tuple[bytes, int, int]]:
+                prefix = mix(prefix + hashes[following[k]])
+                key = np.where(heavy_so_far & (size > k), prefix, key)
+                depth += heavy_so_far  # what ends before its prefix does belongs to a node of several groups
+                heavy_so_far = heavy_so_far & is_heavy[following[k]]
+                if k in (1, longest - 1):
+                    near = near << np.uint64(14) | prefix >> np.uint64(50)
+            part = (key % np.uint64(groups)).astype(np.int32)
+            order = np.argsort((part.astype(np.uint64) << np.uint64(44)) | near)
+            following, part = following[:, order], part[order]
+            first = np.flatnonzero(np.append(True, (following[:, 1:] != following[:, :-1]).any(axis=0)))
+            counts, chosen, part = np.diff(np.append(first, len(order))), order[first], part[first]
+
+            start, length = words.starts[at[chosen]], words.ends[at[chosen] + size[chosen] - 1] + 1 - words.starts[at[chosen]]
+            line_ends = np.cumsum(length)
+            lines = words.bytes[np.repeat(start - line_ends + length, length) + np.arange(line_ends[-1])]
+            lines[line_ends - 1] = 10
+            rows = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+            bounds = np.append(rows, len(part))
+
+            def split(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+                return pa.BinaryArray.from_buffers(pa.binary(), len(rows), [
+                    None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+
+            yield pa.RecordBatch.from_arrays([
+                pa.array(part[rows]), pa.array([lang] * len(rows), pa.string()),
+                split(lines, np.append(0, line_ends)[bounds]), split(depth[chosen], bounds),
+                split(counts.astype(np.int32), 4 * bounds)], ["part", "lang", "lines", "depths", "counts"])
+
+    return texts.mapInArrow(cut, "part int, lang string, lines binary, depths binary, counts binary")
+
+
+def subtree_counts(lines: bytes, depth: np.ndarray, n: np.ndarray, least: int) -> list[tuple[bytes, int, int]]:
     """(phrase, number of words, occurrences) of the nodes of the suffixes' tree, from two words on.
 
     In sorted order the leaves below a node are neighbours, so its count is
     their total.  A node above the suffixes' prefixes goes on in other
     groups and is returned whatever its count, others from ``least`` on.
     """
-    lists = pc.split_pattern(suffix, b" ")
-    words = lists.flatten().dictionary_encode()
-    sizes = pc.list_value_length(lists).to_numpy()
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    first = np.cumsum(sizes) - sizes
+    data = np.frombuffer(lines, np.uint8)
+    ends = np.flatnonzero((data == 32) | (data == 10))
+    words = pa.BinaryArray.from_buffers(pa.binary(), len(ends), [
+        None, pa.py_buffer(np.append(0, ends + 1).astype(np.int32)), pa.py_buffer(lines.replace(b"\n", b" "))])
+    words = words.dictionary_encode()
+    after = np.flatnonzero(data[ends] == 10) + 1
+    sizes = np.diff(after, prepend=0)
     codes = np.full((len(sizes), sizes.max()), -1, np.int32)
-    codes[row, np.arange(len(row)) - first[row]] = words.indices.to_numpy()
+    codes[np.repeat(np.arange(len(sizes)), sizes), np.arange(len(ends)) - np.repeat(after - sizes, sizes)] = words.indices
     order = np.lexsort(codes.T[::-1])
     codes, depth, n = codes[order], depth[order], n[order]
     distinct, nodes = words.dictionary.to_pylist(), []
@@ -157,7 +172,7 @@ def subtree_counts(suffix: pa.Array, depth: np.ndarray, n: np.ndarray, least: in
         starts = np.flatnonzero(new)
         totals = np.add.reduceat(n, starts)
         told = (codes[starts, d] >= 0) & ((totals >= least) | (depth[starts] > d + 1))
-        nodes += [(b" ".join([distinct[c] for c in codes[i, :d + 1]]), d + 1, int(total))
+        nodes += [(b"".join([distinct[c] for c in codes[i, :d + 1]])[:-1], d + 1, int(total))
                   for i, total in zip(starts[told], totals[told])]
     return nodes
 
@@ -172,9 +187,10 @@ def frequent_phrases(texts: DataFrame, counts: DataFrame, least: int, longest: i
     def count(table: pa.Table) -> pa.Table:
         found = []
         for lang in pc.unique(table["lang"]).to_pylist():
-            own = table.filter(pc.equal(table["lang"], lang)).combine_chunks()
+            own = table.filter(pc.equal(table["lang"], lang))
+            lines, depths, counts = (b"".join(own[c].to_pylist()) for c in ("lines", "depths", "counts"))
             found += [(lang, phrase.decode(), length, f) for phrase, length, f in subtree_counts(
-                own["suffix"].combine_chunks(), own["depth"].to_numpy(), own["n"].to_numpy(), least)]
+                lines, np.frombuffer(depths, np.uint8), np.frombuffer(counts, np.int32).astype(np.int64), least)]
         return pa.table([list(c) for c in zip(*found)] or [[], [], [], []], schema=schema)
 
     nodes = suffixes(texts, frequent, heavy, groups, longest).groupBy("part").applyInArrow(
