@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from stayline.llm.batches import map_texts
 
 SPACE = "▁"  # how pieces write a blank
-CACHED_WORDS = 1_000_000
+CACHED_WORDS, CACHED_PAIRS = 200_000, 300_000  # together about 100 MB a worker
 NO_PIECE = -1
 # Ways to cut a text, finest first: at blanks and between letters and other characters,
 # at blanks only, or not at all.
@@ -70,6 +70,8 @@ class PrefixEncoder:
     def may_follow(self, left: int, right: int) -> bool:
         """Whether ``right`` may come straight after ``left``."""
         a, b = self.text_of[left], self.text_of[right]
+        if len(self.fits) >= CACHED_PAIRS:
+            self.fits.clear()
         fits = self.fits[left << 32 | right] = self.merge(a + b) == [a, b]
         return fits
 
