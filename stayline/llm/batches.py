@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 
 
 def map_texts(docs: DataFrame, columns: list, schema: str,
-              function: Callable[[list[list]], Iterable[tuple]], bytes_per_step: int = 8 << 20) -> DataFrame:
+              function: Callable[[list[list]], Iterable[tuple]], bytes_per_step: int = 1 << 20) -> DataFrame:
     """Apply ``function`` to lists of the selected columns' values; it yields the output rows.
 
     The last column is the text and sets how many rows go into one step, so

@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from stayline.llm.batches import map_texts
 
 SPACE = "▁"  # how pieces write a blank
-CACHED_WORDS, CACHED_PAIRS = 200_000, 300_000  # together about 100 MB a worker
+CACHED_WORDS, CACHED_PAIRS = 60_000, 300_000  # together about 50 MB a worker
 NO_PIECE = -1
 # Ways to cut a text, finest first: at blanks and between letters and other characters,
 # at blanks only, or not at all.
