@@ -85,14 +85,15 @@ def word_filter(words: DataFrame) -> np.ndarray:
 
 
 def suffixes(texts: DataFrame, frequent: np.ndarray, heavy: np.ndarray, groups: int, longest: int) -> DataFrame:
-    """(part, lang, lines, depths, counts): from each word on up to ``longest`` words, one line a suffix.
+    """(part, lang, lines, size, depths, counts): from each word on up to ``longest`` words, one line a suffix.
 
     Only runs of frequent words count, as no frequent phrase has others.
     ``part`` is the group, which follows from the suffix's first words: up to
     the first one that isn't heavy, ``depths`` of them.  So all suffixes of a
     prefix meet in a group, and no prefix has more than the lightest of its
     words.  A row holds what one run of texts gives to one group, equal
-    suffixes merged and similar ones side by side, so that it packs well.
+    suffixes merged and similar ones side by side, so that the ``lines`` pack
+    well; ``size`` is their length unpacked.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in by_language(batches):
@@ -134,16 +135,19 @@ def suffixes(texts: DataFrame, frequent: np.ndarray, heavy: np.ndarray, groups:
             rows = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
             bounds = np.append(rows, len(part))
 
+            text, offsets = lines.tobytes(), np.append(0, line_ends)[bounds].tolist()
+            packed = [pa.compress(text[i:j], "zstd", asbytes=True) for i, j in zip(offsets, offsets[1:])]
+
             def split(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
                 return pa.BinaryArray.from_buffers(pa.binary(), len(rows), [
                     None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
 
             yield pa.RecordBatch.from_arrays([
                 pa.array(part[rows]), pa.array([lang] * len(rows), pa.string()),
-                split(lines, np.append(0, line_ends)[bounds]), split(depth[chosen], bounds),
-                split(counts.astype(np.int32), 4 * bounds)], ["part", "lang", "lines", "depths", "counts"])
+                pa.array(packed, pa.binary()), pa.array(np.diff(offsets).astype(np.int32)), split(depth[chosen], bounds),
+                split(counts.astype(np.int32), 4 * bounds)], ["part", "lang", "lines", "size", "depths", "counts"])
 
-    return texts.mapInArrow(cut, "part int, lang string, lines binary, depths binary, counts binary")
+    return texts.mapInArrow(cut, "part int, lang string, lines binary, size int, depths binary, counts binary")
 
 
 def subtree_counts(lines: bytes, depth: np.ndarray, n: np.ndarray, least: int) -> list[tuple[bytes, int, int]]:
@@ -188,7 +192,9 @@ def frequent_phrases(texts: DataFrame, counts: DataFrame, least: int, longest: i
         found = []
         for lang in pc.unique(table["lang"]).to_pylist():
             own = table.filter(pc.equal(table["lang"], lang))
-            lines, depths, counts = (b"".join(own[c].to_pylist()) for c in ("lines", "depths", "counts"))
+            depths, counts = (b"".join(own[c].to_pylist()) for c in ("depths", "counts"))
+            lines = b"".join(pa.decompress(packed, size, "zstd", asbytes=True) for packed, size in zip(
+                own["lines"].to_pylist(), own["size"].to_pylist()))
             found += [(lang, phrase.decode(), length, f) for phrase, length, f in subtree_counts(
                 lines, np.frombuffer(depths, np.uint8), np.frombuffer(counts, np.int32).astype(np.int64), least)]
         return pa.table([list(c) for c in zip(*found)] or [[], [], [], []], schema=schema)
