@@ -73,8 +73,6 @@ def filter_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url
     parsed = pages.select(F.col(id_col), F.col(url_col).alias("url"),
                           url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
     rules = rules.select("verdict", "host", "path").where("host <> ''")
-    # Distinct urls carry the search, so a url that many pages repeat is looked up once.
-    urls = parsed.where("host <> ''").select("url", "host", "path").distinct()
     pairs = F.expr("""
         flatten(transform(
             transform(sequence(1, size(split(host, '[.]'))),
@@ -82,11 +80,12 @@ def filter_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url
             h -> transform(filter(path_lengths, n -> n <= length(path)),
                            n -> struct(h AS host, substring(path, 1, n) AS path))))""")
     block, bits = _block_and_bits(F.concat_ws("\n", "pair.host", "pair.path"), blocks)
+    # The filter is probed where the pages are read; only possible hits are shuffled, each url's once.
     possible = (
-        urls.crossJoin(F.broadcast(bloom_filter(rules, blocks)))  # one row of fixed size
+        parsed.where("host <> ''").crossJoin(F.broadcast(bloom_filter(rules, blocks)))  # one row of fixed size
         .select("url", "words", F.explode(pairs).alias("pair"))
         .where(F.get("words", block).bitwiseAND(bits) == bits)
-        .select("url", "pair.host", "pair.path")
+        .select("url", "pair.host", "pair.path").distinct()
     )
     rule = F.concat("host", "path")
     best = (possible.join(rules, ["host", "path"])
