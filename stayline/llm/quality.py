@@ -51,8 +51,14 @@ def repeated_words(words: list[bytes]) -> int:
     return int(hit.sum())
 
 
+def other_script(text: str, characters: np.ndarray) -> bool:
+    """Whether most letters lie beyond ASCII, as in no language of COMMON_WORDS."""
+    ascii_letters = int(characters[0] + characters[1])
+    return bool(characters[6] > ascii_letters) and sum(map(str.isalpha, text)) > 2 * ascii_letters
+
+
 def text_counts(text: str | None) -> tuple:
-    """n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, language and both histograms."""
+    """n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, language (None in another script) and both histograms."""
     text = text or ""
     data = text.encode()
     words = data.split()  # bytes split at ASCII white space only
@@ -63,6 +69,8 @@ def text_counts(text: str | None) -> tuple:
     found = {lang: [seen.get(w, 0) for w in common] for lang, common in COMMON_WORDS.items()}
     lang = max(found, key=lambda name: sum(found[name]))
     common = found[lang]
+    if other_script(text, characters):
+        lang = None
     return (len(words), len(text) - blanks, len(SYMBOLS.findall(text)), len(lines) - len(set(lines)),
             repeated_words(words), lang, characters.tolist(), [*common, len(words) - sum(common)])
 
@@ -84,8 +92,9 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     base_failed: under 50 words or more than half of the words repeated.
     kept: not base_failed, and character classes and common words both near
     the language's.  The language is the one whose common words the text
-    holds most of.  Null counts as empty and fails; common words of texts
-    under 100 words aren't judged, as so few say little.
+    holds most of.  Texts in another script have no reference here, so only
+    the fixed rules judge them.  Null counts as empty and fails; common words
+    of texts under 100 words aren't judged, as so few say little.
     """
     counts = stored(map_texts(
         docs, [F.col(id_col), F.col(text_col)],
