@@ -1,5 +1,8 @@
 import datetime as dt
 
+from small_warehouse import warehouse_of
+
+from stayline.plans import access
 from stayline.plans.access import resolve_access_scope
 
 COMMUNITIES = [("C001", "n1", "OR", "Pacific Northwest", dt.date(2000, 1, 1)),
@@ -46,3 +49,19 @@ def test_grants_and_requests(spark):
     assert got[11] == (True, False, ["C999"])
     assert got[12] == (True, False, [])
     assert got[13] == (False, False, None)
+
+
+def test_requests_are_answered_among_communities_with_stays(spark):
+    """C002 is listed and has a unit, but nobody lives there."""
+    wh = warehouse_of(
+        spark,
+        resident_snapshots=[dict(resident_id="R1", community_id="C001", admit_date="2025-06-29", care_level="AL", acuity_score="3")],
+        unit_snapshots=[dict(unit_id=f"U{n}", community_id=f"C00{n}", snapshot_date="2025-06-01") for n in (1, 2)])
+    totals = access._running_resident_days(wh).collect()
+    assert [(r["community_id"], r["total_units"], r["running_days"][-3:]) for r in totals] == [("C001", 1, [0, 1, 2])]
+    requests = spark.createDataFrame([
+        (1, "corporate_admin", None, None, None, None, None, None, None),
+        (2, "corporate_admin", None, None, None, None, None, dt.date(2025, 6, 29), None),
+        (3, "corporate_admin", None, None, "C002", None, None, None, None)], SCHEMA)
+    found = access.scoped_occupancy_by_request(wh, requests).collect()
+    assert [(r["request_id"], r["community_id"], r["occupied_resident_days"]) for r in found] == [(1, "C001", 2), (2, "C001", 1)]
