@@ -3,9 +3,15 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from stayline.operators.dedupe import dedupe_latest_by_key, latest_per_key
-from stayline.operators.intervals import expand_days, expand_with_versions, overlapping_intervals
+from stayline.operators.intervals import (
+    expand_days,
+    expand_with_versions,
+    overlapping_intervals,
+    split_by_version,
+)
 from stayline.operators.keys import with_dense_key
 from stayline.session import run_folder
+from stayline.sources import sinks
 
 D = dt.date
 
@@ -64,3 +70,27 @@ def test_overlap_uses_running_max(spark):
     df = spark.createDataFrame(rows, "res string, lease string, s date, e date")
     got = sorted(r["lease"] for r in overlapping_intervals(df, "res", "s", "e", "lease").collect())
     assert got == ["L2", "L3", "N2"]
+
+
+def test_stays_are_cut_where_their_version_changes(spark):
+    """Overlapping, empty, startless and distant versions; the second stay has none."""
+    stays = spark.createDataFrame([("r1", D(2025, 1, 1), D(2025, 1, 10)), ("r2", D(2025, 1, 1), D(2025, 1, 1))],
+                                  "rid string, first date, last date")
+    versions = spark.createDataFrame(
+        [("r1", D(2025, 1, 3), D(2025, 1, 8), 1), ("r1", D(2025, 1, 5), D(2025, 1, 6), 2), ("r1", D(2025, 1, 9), D(2025, 1, 9), 3),
+         ("r1", None, None, 4), ("r1", D(2025, 3, 1), None, 5)], "rid string, eff date, end date, k int")
+    parts = split_by_version(stays, versions, "rid", "first", "last", "eff", "end", ["k"])
+    assert parts.columns == ["rid", "first", "last", "k"]
+    by_day = {(r["rid"], d): r["k"] for r in parts.collect() for d in range(r["first"].day, r["last"].day + 1)}
+    assert by_day == {("r2", 1): None} | {("r1", d): k for d, k in enumerate([None, None, 1, 1, 2, 1, 1, None, None, None], 1)}
+    assert parts.count() < len(by_day)
+
+
+def test_arranged_rows_are_written_without_sorting(spark, tmp_path):
+    df = spark.range(6).selectExpr("id", "CAST(id % 3 AS STRING) AS month")
+    before = spark.conf.get(sinks.OPEN_WRITERS)
+    with sinks.open_partitions(spark, 4):
+        assert spark.conf.get(sinks.OPEN_WRITERS) == "4"
+    stored = sinks.publish(df, str(tmp_path / "t"), ["month"], arranged=True)
+    assert sorted(r["id"] for r in stored.collect()) == list(range(6))
+    assert spark.conf.get(sinks.OPEN_WRITERS) == before
