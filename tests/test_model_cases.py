@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from small_warehouse import warehouse_of
 
 from stayline.config import SOURCE_COLUMNS
 from stayline.plans import access, metrics
@@ -106,3 +107,12 @@ def test_acuity_alert_window(spark, first, later, alerts):
     assert len(got) == alerts
     if alerts:
         assert got[0]["score_increase"] == Decimal("2")
+
+
+def test_shifts_are_typed_before_they_are_deduplicated(spark):
+    """A rate card is resolved first, so that its text does not move with the rows."""
+    card = dict(community_id="C001", employee_id="E1", role="RN", shift_date="2025-06-02", hourly_rate="{'RN': 40.5, 'LPN': 30}")
+    wh = warehouse_of(spark, shifts=[dict(card, shift_id="S1", hours_worked="8", period=p) for p in ("2025_01", "2025_06")])
+    assert wh.shifts.deduplicated.schema["hourly_rate"].dataType.simpleString() == "decimal(18,4)"
+    assert [(r["shift_id"], float(r["hourly_rate"]), r["source_file"]) for r in wh.shifts.clean.collect()] == [
+        ("S1", 40.5, "b/shifts_2025_06.csv")]
