@@ -15,19 +15,23 @@ from pyspark.sql.types import StructType
 
 from stayline.config import INGESTED_AT, SOURCE_FILE
 from stayline.functions.dates import table_of_file
+from stayline.operators.joins import bounded
 from stayline.sources import sinks
 
 FILE_KEY = "file_key"
 
 
 def newest_deliveries(rows: DataFrame, landed: DataFrame | None) -> DataFrame:
-    """Rows of each file's latest delivery, without files of which a later one has landed."""
+    """Rows of each file's latest delivery, without files of which a later one has landed.
+
+    The list of files is as short as the batch's, so the rows stay where they were read.
+    """
     latest = rows.groupBy(SOURCE_FILE).agg(F.max(INGESTED_AT).alias(INGESTED_AT))
     if landed is not None:
         later = landed.groupBy(SOURCE_FILE).agg(F.max(INGESTED_AT).alias("landed_at"))
         latest = latest.join(later, SOURCE_FILE, "left").where(
             F.col("landed_at").isNull() | (F.col("landed_at") <= F.col(INGESTED_AT))).drop("landed_at")
-    return rows.join(latest, [SOURCE_FILE, INGESTED_AT], "left_semi")
+    return rows.join(bounded(latest), [SOURCE_FILE, INGESTED_AT], "left_semi")
 
 
 def start_landing(spark: SparkSession, landing: str, checkpoint: str, output: str, schema: StructType,
@@ -46,7 +50,8 @@ def start_landing(spark: SparkSession, landing: str, checkpoint: str, output: st
         if landed is not None:  # of what has landed, only the batch's own files are read
             files = [r[0] for r in keyed.select(FILE_KEY).distinct().collect()]  # max_files_per_batch at most
             landed = landed.where(F.col(FILE_KEY).isin(files))
-        sinks.overwrite_partitions(newest_deliveries(keyed, landed), output, [FILE_KEY])
+        # A delivery arrives as one file, so its rows already lie in few tasks.
+        sinks.overwrite_partitions(newest_deliveries(keyed, landed), output, [FILE_KEY], arranged=True)
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -7,6 +7,7 @@ from stayline.plans import audit
 from stayline.plans.refresh import Refresh
 from stayline.sources import sinks
 from stayline.sources.tables import Inputs
+from stayline.streaming.landing import newest_deliveries
 
 
 def test_new_column_of_an_export_is_landed_and_reported(spark, sf0001, tmp_path):
@@ -40,3 +41,16 @@ def test_raw_profiles_cover_null_tokens_and_every_delivery(spark, sf0001):
     assert catalog.resolve_keyed_rate(spark, sf0001).count() == pairs
     kept = catalog.dedupe_latest_by_key(spark, sf0001)
     assert kept.exceptAll(source.select(*kept.columns)).count() == 0
+
+
+def test_arriving_rows_are_not_shuffled_to_find_the_newest(spark):
+    rows = spark.createDataFrame(
+        [("f", "2025-01-01", 1), ("f", "2025-01-02", 2), ("g", "2025-01-01", 3)], "source_file string, ingested_at string, n int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        newest = newest_deliveries(rows, None)
+        assert "SortMergeJoin" not in newest._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["n"] for r in newest.collect()) == [2, 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
