@@ -89,8 +89,8 @@ def test_stays_are_cut_where_their_version_changes(spark):
 def test_arranged_rows_are_written_without_sorting(spark, tmp_path):
     df = spark.range(6).selectExpr("id", "CAST(id % 3 AS STRING) AS month")
     before = spark.conf.get(sinks.OPEN_WRITERS)
-    with sinks.open_partitions(spark, 4):
-        assert spark.conf.get(sinks.OPEN_WRITERS) == "4"
+    with sinks.open_partitions(spark):
+        assert spark.conf.get(sinks.OPEN_WRITERS) == str(sinks.OPEN_PARTITIONS)
     stored = sinks.publish(df, str(tmp_path / "t"), ["month"], arranged=True)
     assert sorted(r["id"] for r in stored.collect()) == list(range(6))
     assert spark.conf.get(sinks.OPEN_WRITERS) == before
