@@ -1,6 +1,7 @@
 """Every data-quality check passes on sound tables and fails on one fault injected for it."""
 
 import copy
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,3 +89,14 @@ def test_offenders_name_the_faulty_records(sound):
     found = {(r["check"], r["table_name"], r["record_id"]) for r in quality.check_offenders(faulty).collect()}
     assert found == {(quality.SEVERITY, "fact_incident", "I1"),
                      *((quality.FUTURE_DATES, "dim_resident", r) for r in ("R1", "R2"))}
+
+
+def test_foreign_keys_are_counted_together_before_they_are_taken_apart(spark):
+    facts = warehouse_of(spark)
+    key = "resident_key long, community_key long, resident_care_level_key long, date date"
+    facts.provide(fact_resident_day=spark.createDataFrame([(7, 8, None, None), (7, 9, None, None)], key))
+    found = quality.check_referential_integrity(facts)
+    plan = found._jdf.queryExecution().analyzed().toString()
+    assert re.search(r"Aggregate \[community_key#\d+L?, resident_key#\d+L?, resident_care_level_key#\d+L?\]", plan)
+    violations = {r["check"]: r["violations"] for r in found.collect() if "[fact_resident_day." in r["check"]}
+    assert list(sorted(violations.values())) == [0, 2, 2]
