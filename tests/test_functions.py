@@ -58,6 +58,16 @@ def test_keyed_rate(spark):
                    Decimal("2"), None, None, None, None]
 
 
+def test_keyed_rate_reads_whole_entries(spark):
+    rows = [
+        ("{'x': \"'RN': 3}\"}", "RN"), ("{'RN': 1, 'RN': None}", "RN"), ("{'a\"b': 3}", 'a"b'), ("{'a'b': 3}", "a'b"),
+        ("{'RN': '7'}", "RN"), ("{'RN': 40}", "RN\n"), ("{'': 4}", ""), ("{'RN': 40}", None), ("{'$1': 1e1,}", "$1"),
+    ]
+    df = spark.createDataFrame(rows, "card string, role string")
+    got = [r[0] for r in df.select(keyed_rate("card", "role")).collect()]
+    assert got == [None, None, Decimal("3"), None, None, None, Decimal("4"), None, Decimal("10")]
+
+
 def test_rounded_ratio_half_away_from_zero(spark):
     df = spark.createDataFrame([(1, 8), (-1, 8), (5, 3), (0, 4), (1, 0), (2, 3)], "n long, d long")
     got = [r[0] for r in df.select(rounded_ratio("n", "d", 2)).collect()]
