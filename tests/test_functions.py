@@ -68,6 +68,13 @@ def test_keyed_rate_reads_whole_entries(spark):
     assert got == [None, None, Decimal("3"), None, None, None, Decimal("4"), None, Decimal("10")]
 
 
+def test_values_are_read_without_lists_built_for_each_row(spark):
+    df = spark.createDataFrame([], "card string, role string, level string, day string")
+    typed = df.select(keyed_rate("card", "role"), care_level_code("level"), parse_mixed_date("day"))
+    plan = typed._jdf.queryExecution().optimizedPlan().toString()
+    assert not any(f in plan for f in ("map(", "regexp_extract_all", "lambdafunction", "gettimestamp"))
+
+
 def test_rounded_ratio_half_away_from_zero(spark):
     df = spark.createDataFrame([(1, 8), (-1, 8), (5, 3), (0, 4), (1, 0), (2, 3)], "n long, d long")
     got = [r[0] for r in df.select(rounded_ratio("n", "d", 2)).collect()]
