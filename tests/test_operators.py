@@ -94,3 +94,12 @@ def test_arranged_rows_are_written_without_sorting(spark, tmp_path):
     stored = sinks.publish(df, str(tmp_path / "t"), ["month"], arranged=True)
     assert sorted(r["id"] for r in stored.collect()) == list(range(6))
     assert spark.conf.get(sinks.OPEN_WRITERS) == before
+
+
+def test_rows_with_few_repeats_are_not_sorted_before_they_move(spark):
+    df = spark.createDataFrame([("a", "f1", 1), ("a", "f2", 2), ("b", "f1", 1), (None, "f1", 1), (None, "f1", 3)],
+                               "id string, source_file string, ingested_at int")
+    newest = dedupe_latest_by_key(df, ["id"], few_repeats=True)
+    assert {(r["id"], r["ingested_at"]) for r in newest.collect()} == {("a", 2), ("b", 1), (None, 3)}
+    plan = dedupe_latest_by_key(df, ["id"], few_repeats=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
