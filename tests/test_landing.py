@@ -6,6 +6,7 @@ from stayline import catalog
 from stayline.plans import audit
 from stayline.plans.refresh import Refresh
 from stayline.sources import sinks
+from stayline.sources.exports import read_exports
 from stayline.sources.tables import Inputs
 from stayline.streaming.landing import newest_deliveries
 
@@ -54,3 +55,13 @@ def test_arriving_rows_are_not_shuffled_to_find_the_newest(spark):
         assert sorted(r["n"] for r in newest.collect()) == [2, 3]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_exports_are_hashed_once_and_keep_their_names(spark, tmp_path):
+    name = "a+b %41/shifts_2025_01.csv"  # made up, with every character that file paths encode
+    (tmp_path / "a+b %41").mkdir()
+    (tmp_path / name).write_text("shift_id,role\nS1,RN\n")
+    inputs = read_exports(spark, str(tmp_path), spark.createDataFrame([("C1",)], "community_id string"))
+    assert "binaryFile" not in inputs.export_files._jdf.queryExecution().executedPlan().toString()
+    assert [r["file_name"] for r in inputs.export_files.collect()] == [name]
+    assert [(r["shift_id"], r["source_file"]) for r in inputs.shifts.collect()] == [("S1", name)]
