@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 from decimal import Decimal
 
 from stayline.functions import (
@@ -85,3 +86,12 @@ def test_period_from_file_name(spark):
     df = spark.createDataFrame([("b/leads_2025_03.csv",), ("b/leads_2025_13.csv",), ("x.csv",)], "f string")
     got = df.select(period_start("f"), table_of_file("f")).collect()
     assert [tuple(r) for r in got] == [(dt.date(2025, 3, 1), "leads"), (None, None), (None, None)]
+
+
+def test_long_broken_values_are_rejected_at_once(spark):
+    # Made-up values: numbers of 150,000 digits with a letter at their end.
+    digits = "7" * 150_000
+    df = spark.createDataFrame([("RN", f"{{'RN': {digits}x}}", f"{digits}x")], "role string, card string, hours string")
+    start = time.monotonic()
+    assert tuple(df.select(keyed_rate("card", "role"), parse_decimal("hours")).first()) == (None, None)
+    assert time.monotonic() - start < 5
