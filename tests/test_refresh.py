@@ -1,10 +1,15 @@
 """Refreshes over tables without residents, rejects or revised files."""
 
+from types import SimpleNamespace
+
 import pytest
+from pyspark.sql import functions as F
 from small_warehouse import rows_by, warehouse_of
 
-from stayline.plans import metrics, quality
-from stayline.plans.refresh import Refresh, open_warehouse, scan_star_table
+from stayline.plans import audit, metrics, quality
+from stayline.plans.model import Warehouse
+from stayline.plans.refresh import Refresh, fingerprints, open_warehouse, scan_star_table
+from stayline.sources import sinks
 
 
 @pytest.fixture(scope="module")
@@ -33,3 +38,31 @@ def test_refresh_without_residents_or_rejects(spark, inputs, tmp_path):
     Refresh(inputs, root).run()
     assert rows_by(scan_star_table(spark, root, "fact_labor").select("shift_id", "labor_cost"), "shift_id") == {"S1": (232.5,)}
     assert scan_star_table(spark, root, "dim_unit").count() == 1
+
+
+def test_fingerprints_add_up_row_hashes_without_decimals(spark, inputs):
+    rows = spark.range(1000).selectExpr("id", "IF(id % 3 = 0, NULL, 'x') AS name")
+    stored = SimpleNamespace(written=[("gold", "rows", "")], current=lambda layer, name: rows)
+    hashes = [r[0] for r in rows.selectExpr("xxhash64(id, name, id IS NULL, name IS NULL)").collect()]
+    found = fingerprints(stored)
+    assert tuple(found.first()) == ("rows", 1000, sum(hashes))
+    assert "sum(cast(xxhash64" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_layer_statistics_read_landed_rows_once(spark, inputs):
+    wh = Warehouse(inputs)
+    wh._landed["shifts"] = wh.landed("shifts").alias("landed_shifts")
+    changes = spark.createDataFrame([("b/shifts_2025_02.csv", "shifts", "new"), ("b/shifts_2025_01.csv", "shifts", "unchanged")],
+                                    "file_name string, table_name string, status string")
+    stats = audit.layer_row_stats(wh, changes)
+    assert stats._jdf.queryExecution().analyzed().toString().count("SubqueryAlias landed_shifts") == 1
+    found = rows_by(stats, "table_name")
+    assert found["shifts"] == (1, 0, 1, 1, 1, 1, 0, 0)
+    assert found["leads"] == (0,) * 8 and len(found) == 8
+
+
+def test_stored_tables_are_packed_tightly(spark, tmp_path):
+    sinks.overwrite(spark.range(10), str(tmp_path / "whole"))
+    sinks.overwrite_partitions(spark.range(10).withColumn("run", F.lit(1)), str(tmp_path / "parts"), ["run"])
+    for folder in ("whole", "parts/run=1"):
+        assert all(".zstd." in f.name for f in (tmp_path / folder).glob("*.parquet"))
