@@ -1,5 +1,6 @@
 """Refreshes over tables without residents, rejects or revised files."""
 
+import threading
 from types import SimpleNamespace
 
 import pytest
@@ -66,3 +67,18 @@ def test_stored_tables_are_packed_tightly(spark, tmp_path):
     sinks.overwrite_partitions(spark.range(10).withColumn("run", F.lit(1)), str(tmp_path / "parts"), ["run"])
     for folder in ("whole", "parts/run=1"):
         assert all(".zstd." in f.name for f in (tmp_path / folder).glob("*.parquet"))
+
+
+def test_independent_writes_run_side_by_side(spark):
+    both = threading.Barrier(2, timeout=30)  # broken unless two writes are under way at once
+
+    def write(name):
+        both.wait()
+        return name, spark.conf.get(sinks.OPEN_WRITERS)
+
+    before = spark.conf.get(sinks.OPEN_WRITERS)
+    found = sinks.side_by_side(spark, [lambda: write("a"), lambda: write("b")])
+    assert found == [("a", str(sinks.OPEN_PARTITIONS)), ("b", str(sinks.OPEN_PARTITIONS))]
+    assert spark.conf.get(sinks.OPEN_WRITERS) == before
+    with pytest.raises(ZeroDivisionError):
+        sinks.side_by_side(spark, [lambda: 1 // 0, lambda: 1])
