@@ -100,3 +100,12 @@ def test_foreign_keys_are_counted_together_before_they_are_taken_apart(spark):
     assert re.search(r"Aggregate \[community_key#\d+L?, resident_key#\d+L?, resident_care_level_key#\d+L?\]", plan)
     violations = {r["check"]: r["violations"] for r in found.collect() if "[fact_resident_day." in r["check"]}
     assert list(sorted(violations.values())) == [0, 2, 2]
+
+
+def test_future_dates_are_found_without_looking_up_keys(spark):
+    wh = warehouse_of(spark, shifts=[
+        dict(shift_id="S1", community_id="C001", employee_id="E1", role="Nurse", shift_date="2025-07-05",
+             hours_worked="8", hourly_rate="{'Nurse': 31}")])
+    assert [tuple(r) for r in quality.future_dates(wh).collect()] == [
+        (quality.FUTURE_DATES, "fact_labor", "S1", 1, "fact_labor.shift_date")]
+    assert not {"dim_employee", "dim_unit"} & set(vars(wh))

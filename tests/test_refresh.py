@@ -1,12 +1,14 @@
 """Refreshes over tables without residents, rejects or revised files."""
 
 import threading
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 from small_warehouse import rows_by, warehouse_of
 
+from stayline import catalog
 from stayline.plans import audit, metrics, quality
 from stayline.plans.model import Warehouse
 from stayline.plans.refresh import Refresh, fingerprints, open_warehouse, scan_star_table
@@ -82,3 +84,16 @@ def test_independent_writes_run_side_by_side(spark):
     assert spark.conf.get(sinks.OPEN_WRITERS) == before
     with pytest.raises(ZeroDivisionError):
         sinks.side_by_side(spark, [lambda: 1 // 0, lambda: 1])
+
+
+@pytest.mark.parametrize("job", ["check_future_dates"])
+def test_sources_read_once_are_not_stored(spark, inputs, monkeypatch, job):
+    built = []
+
+    def warehouse(spark, folder, **options):
+        built.append(Warehouse(inputs, **options))
+        return built[-1]
+
+    monkeypatch.setattr(catalog, "warehouse", warehouse)
+    getattr(catalog, job)(spark, "unused").collect()
+    assert not (Path(built[0].workdir) / "deduplicated").exists()
