@@ -86,7 +86,7 @@ def test_independent_writes_run_side_by_side(spark):
         sinks.side_by_side(spark, [lambda: 1 // 0, lambda: 1])
 
 
-@pytest.mark.parametrize("job", ["check_future_dates", "check_offenders"])
+@pytest.mark.parametrize("job", ["anomaly_summary", "check_future_dates", "check_offenders"])
 def test_sources_read_once_are_not_stored(spark, inputs, monkeypatch, job):
     built = []
 
